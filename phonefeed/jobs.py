@@ -8,11 +8,30 @@ a new run folder and return the stored result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from phonefeed.operators import cleaning, enrich, report
-from phonefeed.session import materialize
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from phonefeed.operators import (
+    cleaning,
+    clusters,
+    delivery,
+    enrich,
+    history,
+    models,
+    quality,
+    ranking,
+    report,
+    sketches,
+    summaries,
+)
+from phonefeed.plans import refresh as refresh_plan
+from phonefeed.session import materialize, run_dir
 from phonefeed.sources import tables
+from phonefeed.sources.store import TableStore
+
+log = logging.getLogger(__name__)
 
 
 def staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +127,224 @@ def os_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched listings per 10,000-wide price band."""
     return report.price_band_counts(enriched_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- cleaning and profiles
+
+
+def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the staging table (sorted by descending price) and return it as stored."""
+    store = TableStore(spark, run_dir(spark, "clean"))
+    return refresh_plan.clean(tables.listing_rows(spark, data_dir), store)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the stored staging table: NULLs per column, total NULLs, rows, duplicates."""
+    store = TableStore(spark, run_dir(spark, "quality"))
+    refresh_plan.clean(tables.listing_rows(spark, data_dir), store)
+    return refresh_plan.profile(store)
+
+
+def null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows whose Color is NULL."""
+    return quality.null_rows(staging_rows(spark, data_dir), "Color")
+
+
+def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and empty-text counts of every landed column."""
+    return quality.landing_profile(tables.listing_rows(spark, data_dir))
+
+
+def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, repeated lines, NULL brands, unreadable selling prices."""
+    return quality.file_profile(tables.listing_rows(spark, data_dir))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines occurring more than once, with their number of copies."""
+    return quality.duplicate_groups(tables.listing_rows(spark, data_dir))
+
+
+def price_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct unreadable price texts per price column and their line counts."""
+    return quality.price_parse_failures(tables.listing_rows(spark, data_dir))
+
+
+def quarantine_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write quarantined lines (with reasons) and passing lines; return the quarantine table."""
+    store = TableStore(spark, run_dir(spark, "quarantine"))
+    return refresh_plan.quarantine(tables.listing_rows(spark, data_dir), store)
+
+
+def rating_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean readable rating per brand over the lines cleaning keeps."""
+    return summaries.rating_by_brand(tables.listing_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- staging summaries and ranks
+
+
+def brand_share_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each brand among a snapshot's staging rows."""
+    return summaries.brand_share_by_snapshot(staging_rows(spark, data_dir))
+
+
+def variant_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows per (Memory, Storage) as written."""
+    return summaries.variant_mix(staging_rows(spark, data_dir))
+
+
+def model_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct colour/memory/storage variants and rows per model."""
+    return summaries.model_variant_counts(staging_rows(spark, data_dir))
+
+
+def above_brand_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows priced strictly above their brand's mean price."""
+    return summaries.above_brand_mean(materialize(staging_rows(spark, data_dir)))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows far from their peer group's median price (robust z-score above 3.5)."""
+    return summaries.price_outliers(materialize(staging_rows(spark, data_dir)))
+
+
+def price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staging row numbered 1..n by descending price."""
+    return ranking.price_rank(staging_rows(spark, data_dir))
+
+
+def top_n_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most expensive staging rows with their global ranks."""
+    return ranking.top_n(staging_rows(spark, data_dir), 20)
+
+
+def top_3_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most expensive staging rows of every brand."""
+    return ranking.top_3_per_brand(staging_rows(spark, data_dir))
+
+
+def discount_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 staging listings with the deepest discount."""
+    return ranking.discount_leaders(staging_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- history
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings added or removed between the two newest snapshots."""
+    return history.snapshot_diff(staging_rows(spark, data_dir))
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a listing's lowest price between consecutive priced snapshots."""
+    return history.price_changes(staging_rows(spark, data_dir))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive priced snapshots at the same lowest price."""
+    return history.listing_history(staging_rows(spark, data_dir))
+
+
+def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state listings: seed from older snapshots, merge the newest, merge it again (no-op)."""
+    staging = materialize(staging_rows(spark, data_dir))
+    store = TableStore(spark, run_dir(spark, "upsert"))
+    newest = staging.agg(F.max("snapshot_date")).first()[0]
+    if newest is None:
+        return history.current_state(staging)
+    refresh_plan.seed_current_state(staging, store, newest)
+    refresh_plan.upsert_snapshots(staging, store, [newest])
+    return refresh_plan.upsert_snapshots(staging, store, [newest])
+
+
+def snapshot_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build staging partitioned by snapshot, then rebuild the newest partition in place."""
+    landing = tables.listing_rows(spark, data_dir)
+    path = run_dir(spark, "staging-partitions") + "/staging"
+    refresh_plan.write_staging_partitions(landing, path)
+    newest = landing.agg(F.max("snapshot_date")).first()[0]
+    return refresh_plan.snapshot_partition_overwrite(spark, landing, path, newest)
+
+
+# ---------------------------------------------------------------- delivery
+
+
+def arrived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notified CSV files at their newest version."""
+    return delivery.arrived_files(tables.upload_events(spark, data_dir))
+
+
+def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed after a file of a later snapshot."""
+    return delivery.late_files(tables.listing_rows(spark, data_dir))
+
+
+def reconcile_files_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files without notification and notified CSV files without lines."""
+    return delivery.reconcile_files_events(tables.listing_rows(spark, data_dir), tables.upload_events(spark, data_dir))
+
+
+def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: files, lines, late files, staging rows and brands."""
+    landing = tables.listing_rows(spark, data_dir)
+    return delivery.snapshot_summary(landing, cleaning.clean_listings(landing))
+
+
+# ---------------------------------------------------------------- sketches and models
+
+
+def approx_distinct_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct (Brand, Model) pairs per snapshot."""
+    return sketches.approx_distinct_models(staging_rows(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile selling price."""
+    return sketches.approx_price_quantiles(staging_rows(spark, data_dir))
+
+
+def approx_brand_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands holding at least 5% of staging rows."""
+    return sketches.approx_brand_heavy_hitters(staging_rows(spark, data_dir))
+
+
+def approx_median_price_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median selling price per brand."""
+    return sketches.approx_median_price_by_brand(staging_rows(spark, data_dir))
+
+
+def price_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five price levels by k-means on log prices."""
+    return models.price_kmeans(staging_rows(spark, data_dir))
+
+
+def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted prices for the newest snapshot; logs test and baseline mean absolute error."""
+    predictions, metrics = models.price_model(staging_rows(spark, data_dir))
+    row = metrics.first()
+    log.info("price model: test MAE %s, baseline MAE %s over %s rows", row["test_mae"], row["baseline_mae"], row["test_rows"])
+    return predictions
+
+
+def brand_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands inferred from model text for rows without a brand; logs held-out accuracy."""
+    predictions, metrics = models.brand_from_model(staging_rows(spark, data_dir), tables.brand_specs(spark, data_dir))
+    row = metrics.first()
+    log.info("brand model: held-out accuracy %s over %s rows", row["holdout_accuracy"], row["holdout_rows"])
+    return predictions
+
+
+def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing spellings grouped into products."""
+    return clusters.product_clusters(staging_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- the whole refresh
+
+
+def listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole refresh of the newest snapshot, every layer stored; returns consume rows."""
+    store = TableStore(spark, run_dir(spark, "refresh"))
+    return refresh_plan.listing_refresh(tables.listing_rows(spark, data_dir), tables.brand_specs(spark, data_dir), store)

@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what the reports return, used to test them."""
+
+from phonefeed.operators.cleaning import STAGING_ROWS_SQL, with_staging
+
+CLEAN_LISTINGS_SQL = STAGING_ROWS_SQL
