@@ -20,7 +20,7 @@ _PRICE_HEAD = r"^[\x00-\x20\x7f]*([+-]?)([0-9]*)"
 
 # Readable rating: digits with an optional fraction, value 0 to 5, surrounding white space ignored.
 RATING_PATTERN = r"^[0-9]+(?:\.[0-9]+)?\z"
-_SURROUNDING_WHITESPACE = r"^[\s\u00a0]+|[\s\u00a0]+\z"
+_SURROUNDING_WHITESPACE = r"^[ \t\n\x0B\f\r\u00a0]+|[ \t\n\x0B\f\r\u00a0]+\z"
 
 
 def _col(c: str | Column) -> Column:

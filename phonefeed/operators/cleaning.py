@@ -73,27 +73,52 @@ def clean_listings(landing: DataFrame) -> DataFrame:
     return project_columns(typed, columns)
 
 
-# Reference SQL (DuckDB) for the staging rows of the ``listing_rows`` table.
-STAGING_ROWS_SQL = r"""
+def duck_price(column: str) -> str:
+    """The lenient price rule as a DuckDB expression over ``column``."""
+    ws = r"[\x00-\x20\x7f]*"
+    return (
+        f"CASE WHEN regexp_full_match({column}, '{ws}[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+){ws}') "
+        f"THEN TRY_CAST(regexp_extract({column}, '^{ws}([+-]?)', 1) "
+        f"|| coalesce(nullif(regexp_extract({column}, '^{ws}[+-]?([0-9]*)', 1), ''), '0') AS INTEGER) END"
+    )
+
+
+def staging_sql(source: str = "listing_rows") -> str:
+    """Reference SQL (DuckDB): the staging rows cleaned from the relation ``source``."""
+    return f"""
 SELECT snapshot_date,
        trim(Brand, ' ') AS Brand,
        trim(Model, ' ') AS Model,
        trim(Color, ' ') AS Color,
        Memory,
        Storage,
-       CASE WHEN regexp_full_match(Selling_Price, '[\x00-\x20\x7f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[\x00-\x20\x7f]*')
-            THEN TRY_CAST(regexp_extract(Selling_Price, '^[\x00-\x20\x7f]*([+-]?)', 1)
-                          || coalesce(nullif(regexp_extract(Selling_Price, '^[\x00-\x20\x7f]*[+-]?([0-9]*)', 1), ''), '0')
-                          AS INTEGER) END AS Selling_Price,
-       CASE WHEN regexp_full_match(Original_Price, '[\x00-\x20\x7f]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[\x00-\x20\x7f]*')
-            THEN TRY_CAST(regexp_extract(Original_Price, '^[\x00-\x20\x7f]*([+-]?)', 1)
-                          || coalesce(nullif(regexp_extract(Original_Price, '^[\x00-\x20\x7f]*[+-]?([0-9]*)', 1), ''), '0')
-                          AS INTEGER) END AS Original_Price
-FROM (SELECT DISTINCT * FROM listing_rows)
+       {duck_price("Selling_Price")} AS Selling_Price,
+       {duck_price("Original_Price")} AS Original_Price
+FROM (SELECT DISTINCT * FROM {source})
 WHERE Memory IS NOT NULL AND Storage IS NOT NULL
 """
 
 
-def with_staging(sql: str) -> str:
-    """Prefix a query over ``staging`` with the staging CTE."""
-    return "WITH staging AS (" + STAGING_ROWS_SQL + ")\n" + sql
+# Reference SQL (DuckDB): the staging rows cleaned from ``listing_rows``.
+STAGING_ROWS_SQL = staging_sql()
+
+# Reference SQL (DuckDB): the enriched rows, staging joined to the lookup by exact brand.
+ENRICHED_ROWS_SQL = """
+SELECT s.snapshot_date, s.Brand, s.Model, s.Color, s.Storage, s.Selling_Price, b.OS_Type, b.Best_Place_to_Buy
+FROM staging s JOIN brand_specs b ON s.Brand = b.Brand
+"""
+
+# Reference SQL (DuckDB): published rows, enriched rows above the mean enriched price.
+CONSUME_ROWS_SQL = """
+SELECT * FROM enriched WHERE Selling_Price > (SELECT avg(Selling_Price) FROM enriched)
+"""
+
+
+def with_staging(sql: str, source: str = "listing_rows", **ctes: str) -> str:
+    """Prefix a DuckDB query with the staging, enriched and consume CTEs (and ``ctes``)."""
+    parts = [f"staging AS ({staging_sql(source)})", f"enriched AS ({ENRICHED_ROWS_SQL})", f"consume AS ({CONSUME_ROWS_SQL})"]
+    parts += [f"{name} AS ({body})" for name, body in ctes.items()]
+    return "WITH " + ",\n".join(parts) + "\n" + sql
+
+
+CLEAN_LISTINGS_SQL = with_staging("SELECT * FROM staging")

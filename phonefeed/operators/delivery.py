@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phonefeed.operators.cleaning import with_staging
 from phonefeed.operators.joins import broadcast_if_small
 from phonefeed.sources.csv import snapshot_date_from_path
 
@@ -99,3 +100,48 @@ def snapshot_summary(landing: DataFrame, staging: DataFrame) -> DataFrame:
         F.coalesce("staging_rows", F.lit(0)).cast("long").alias("staging_rows"),
         F.coalesce("brand_count", F.lit(0)).cast("long").alias("brand_count"),
     )
+
+
+# Reference SQL (DuckDB) for the delivery checks above, over listing_rows and upload_events.
+_CSV_FINALIZE = f"event_type = '{FINALIZE}' AND suffix(object_name, '.csv')"
+_FILES = (
+    "SELECT source_file, min(snapshot_date) AS snapshot_date, min(landed_at) AS landed_at, "
+    "CAST(count(*) AS BIGINT) AS line_count FROM listing_rows GROUP BY source_file"
+)
+_LATE = "EXISTS (SELECT 1 FROM files g WHERE g.snapshot_date > f.snapshot_date AND g.landed_at < f.landed_at)"
+ARRIVED_FILES_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM upload_events WHERE {_CSV_FINALIZE}),
+v AS (SELECT object_name, CAST(count(DISTINCT generation) AS BIGINT) AS versions FROM e GROUP BY object_name),
+top AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY object_name ORDER BY generation DESC) = 1)
+SELECT top.object_name, generation, time_created, size_bytes,
+       TRY_CAST(nullif(regexp_extract(top.object_name, 'snapshot_date=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(/|$)', 1), '') AS DATE) AS snapshot_date,
+       versions
+FROM top JOIN v USING (object_name)
+"""
+LATE_FILES_SQL = f"""
+WITH files AS ({_FILES})
+SELECT source_file, snapshot_date, landed_at, line_count,
+       CAST(floor((epoch_us(landed_at) - epoch_us(CAST(snapshot_date AS TIMESTAMP))) / 86400000000) AS INTEGER) AS days_late
+FROM files f WHERE {_LATE}
+"""
+RECONCILE_FILES_EVENTS_SQL = f"""
+WITH l AS (SELECT DISTINCT source_file AS n FROM listing_rows),
+e AS (SELECT DISTINCT object_name AS n FROM upload_events WHERE {_CSV_FINALIZE})
+SELECT n AS object_name, 'no_notification' AS issue FROM l WHERE n NOT IN (SELECT n FROM e)
+UNION ALL
+SELECT n AS object_name, 'no_rows' AS issue FROM e WHERE n NOT IN (SELECT n FROM l)
+"""
+SNAPSHOT_SUMMARY_SQL = with_staging(
+    """
+SELECT d.snapshot_date, d.file_count, d.line_count,
+       CAST(coalesce(late.n, 0) AS BIGINT) AS late_file_count,
+       CAST(coalesce(st.staging_rows, 0) AS BIGINT) AS staging_rows,
+       CAST(coalesce(st.brand_count, 0) AS BIGINT) AS brand_count
+FROM delivered d LEFT JOIN late USING (snapshot_date) LEFT JOIN st USING (snapshot_date)
+""",
+    files=_FILES,
+    late=f"SELECT snapshot_date, count(*) AS n FROM files f WHERE {_LATE} GROUP BY snapshot_date",
+    delivered="SELECT snapshot_date, CAST(count(DISTINCT source_file) AS BIGINT) AS file_count, "
+    "CAST(count(*) AS BIGINT) AS line_count FROM listing_rows GROUP BY snapshot_date",
+    st="SELECT snapshot_date, count(*) AS staging_rows, count(DISTINCT Brand) AS brand_count FROM staging GROUP BY snapshot_date",
+)

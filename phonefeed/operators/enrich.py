@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phonefeed.functions.text import brand_key, whitespace_key
+from phonefeed.functions.text import KEY_WHITESPACE, brand_key, whitespace_key
+from phonefeed.operators.cleaning import with_staging
 from phonefeed.operators.joins import broadcast_if_small
 
 ENRICHED_COLUMNS = [
@@ -108,3 +109,30 @@ def retailer_variants(specs: DataFrame) -> DataFrame:
         F.count_distinct("Best_Place_to_Buy").alias("spelling_count"),
         F.count(F.lit(1)).alias("brand_count"),
     )
+
+
+# Reference SQL (DuckDB) for the lookup reports, over listing_rows and brand_specs.
+_KEY_CHARS = KEY_WHITESPACE
+ENRICH_NORMALIZED_SQL = with_staging(
+    "SELECT s.snapshot_date, b.Brand, s.Model, s.Color, s.Storage, s.Selling_Price, b.OS_Type, b.Best_Place_to_Buy, "
+    "s.Brand AS listing_brand FROM staging s JOIN brand_specs b "
+    f"ON lower(trim(s.Brand, '{_KEY_CHARS}')) = lower(trim(b.Brand, '{_KEY_CHARS}'))"
+)
+UNMATCHED_BRANDS_SQL = with_staging(
+    "SELECT Brand, CAST(count(*) AS BIGINT) AS row_count FROM staging s "
+    "WHERE NOT EXISTS (SELECT 1 FROM brand_specs b WHERE b.Brand = s.Brand) GROUP BY Brand"
+)
+UNUSED_SPECS_SQL = with_staging(
+    "SELECT Brand, Best_Place_to_Buy, OS_Type FROM brand_specs b "
+    "WHERE NOT EXISTS (SELECT 1 FROM staging s WHERE s.Brand = b.Brand)"
+)
+SPECS_CONFLICTS_SQL = (
+    f"WITH k AS (SELECT *, lower(trim(Brand, '{_KEY_CHARS}')) AS brand_key FROM brand_specs) "
+    "SELECT Brand, Best_Place_to_Buy, OS_Type, brand_key FROM k "
+    "WHERE brand_key IN (SELECT brand_key FROM k GROUP BY brand_key HAVING count(*) > 1)"
+)
+RETAILER_VARIANTS_SQL = (
+    f"SELECT lower(trim(Best_Place_to_Buy, '{_KEY_CHARS}')) AS retailer_key, "
+    "CAST(count(DISTINCT Best_Place_to_Buy) AS BIGINT) AS spelling_count, CAST(count(*) AS BIGINT) AS brand_count "
+    "FROM brand_specs WHERE Best_Place_to_Buy IS NOT NULL GROUP BY 1"
+)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phonefeed.operators.cleaning import with_staging
+
 PRICE = "Selling_Price"
 LISTING_KEY = ["Brand", "Model", "Color", "Memory", "Storage"]
 
@@ -133,3 +135,38 @@ def merge_snapshot(current: DataFrame, snapshot_rows: DataFrame, keys: list[str]
         F.when(newer, F.col("_n_op")).otherwise(F.col("Original_Price")).alias("Original_Price"),
     ]
     return joined.select(*out)
+
+
+# Reference SQL (DuckDB) for the history reports above, over listing_rows.
+_KEY = ", ".join(LISTING_KEY)
+_PER_DATE = f"SELECT {_KEY}, snapshot_date, min(Selling_Price) AS p FROM staging WHERE Selling_Price IS NOT NULL GROUP BY ALL"
+SNAPSHOT_DIFF_SQL = with_staging(
+    f"SELECT {_KEY}, CASE WHEN in_new THEN 'added' ELSE 'removed' END AS change FROM flags WHERE in_new <> in_old",
+    newest="SELECT max(snapshot_date) AS d FROM staging",
+    previous="SELECT max(snapshot_date) AS d FROM staging WHERE snapshot_date < (SELECT d FROM newest)",
+    flags=f"SELECT {_KEY}, bool_or(snapshot_date = (SELECT d FROM newest)) AS in_new, "
+    "bool_or(coalesce(snapshot_date = (SELECT d FROM previous), false)) AS in_old FROM staging GROUP BY ALL",
+)
+PRICE_CHANGES_SQL = with_staging(
+    f"SELECT {_KEY}, snapshot_date, previous_date, previous_price, p AS price, "
+    "CAST(p AS BIGINT) - previous_price AS change FROM w WHERE previous_price IS NOT NULL AND p <> previous_price",
+    per_date=_PER_DATE,
+    w=f"SELECT *, lag(snapshot_date) OVER k AS previous_date, lag(p) OVER k AS previous_price FROM per_date "
+    f"WINDOW k AS (PARTITION BY {_KEY} ORDER BY snapshot_date)",
+)
+LISTING_HISTORY_SQL = with_staging(
+    f"SELECT {_KEY}, Selling_Price, valid_from, valid_to, run = max(run) OVER (PARTITION BY {_KEY}) AS is_current FROM runs",
+    per_date=_PER_DATE,
+    starts=f"SELECT *, CASE WHEN lag(p) OVER k IS NOT DISTINCT FROM p THEN 0 ELSE 1 END AS new_run FROM per_date "
+    f"WINDOW k AS (PARTITION BY {_KEY} ORDER BY snapshot_date)",
+    numbered=f"SELECT *, sum(new_run) OVER (PARTITION BY {_KEY} ORDER BY snapshot_date "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM starts",
+    runs=f"SELECT {_KEY}, run, min(p) AS Selling_Price, min(snapshot_date) AS valid_from, max(snapshot_date) AS valid_to "
+    "FROM numbered GROUP BY ALL",
+)
+LISTING_UPSERT_SQL = with_staging(
+    f"SELECT {_KEY}, first_seen, last_seen, sp AS Selling_Price, op AS Original_Price FROM seen WHERE snapshot_date = last_seen",
+    per_date=f"SELECT {_KEY}, snapshot_date, min(Selling_Price) AS sp, min(Original_Price) AS op FROM staging GROUP BY ALL",
+    seen=f"SELECT *, min(snapshot_date) OVER k AS first_seen, max(snapshot_date) OVER k AS last_seen FROM per_date "
+    f"WINDOW k AS (PARTITION BY {_KEY})",
+)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from phonefeed.operators.cleaning import STAGING_COLUMNS
+from phonefeed.operators.cleaning import STAGING_COLUMNS, with_staging
 from phonefeed.operators.report import ordered, preview, top_per_group
 from phonefeed.session import materialize
 
@@ -122,10 +122,33 @@ def discount_leaders(staging: DataFrame, n: int = 20) -> DataFrame:
         F.col(PRICE).isNotNull() & F.col("Original_Price").isNotNull() & (F.col("Original_Price") > 0)
     ).withColumn(
         "discount",
-        ((F.col("Original_Price") - F.col(PRICE)).cast("double") / F.col("Original_Price").cast("double")),
+        (F.col("Original_Price").cast("double") - F.col(PRICE).cast("double")) / F.col("Original_Price").cast("double"),
     )
     others = [c for c in STAGING_COLUMNS if c in staging.columns and c != PRICE]
     order = [F.col("discount").desc_nulls_last(), F.col(PRICE).desc_nulls_last()] + [
         F.col(c).asc_nulls_last() for c in others
     ]
     return preview(priced, order, n, "position")
+
+
+# Reference SQL (DuckDB) for the rankings above, over listing_rows.
+_STAGING_ORDER = "Selling_Price DESC NULLS LAST, " + ", ".join(
+    f"{c} ASC NULLS LAST" for c in STAGING_COLUMNS if c != PRICE
+)
+PRICE_RANK_SQL = with_staging(f"SELECT *, CAST(row_number() OVER (ORDER BY {_STAGING_ORDER}) AS BIGINT) AS rank FROM staging")
+TOP_N_LISTINGS_SQL = with_staging(
+    f"SELECT *, CAST(row_number() OVER (ORDER BY {_STAGING_ORDER}) AS BIGINT) AS rank FROM staging QUALIFY rank <= 20"
+)
+TOP_3_PER_BRAND_SQL = with_staging(
+    "SELECT *, CAST(row_number() OVER (PARTITION BY Brand ORDER BY Selling_Price DESC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in STAGING_COLUMNS if c not in (PRICE, "Brand"))
+    + ") AS INTEGER) AS brand_rank FROM staging QUALIFY brand_rank <= 3"
+)
+DISCOUNT_LEADERS_SQL = with_staging(
+    "SELECT *, CAST(row_number() OVER (ORDER BY discount DESC, Selling_Price DESC, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in STAGING_COLUMNS if c != PRICE)
+    + ") AS INTEGER) AS position FROM ("
+    "SELECT *, (CAST(Original_Price AS DOUBLE) - CAST(Selling_Price AS DOUBLE)) / CAST(Original_Price AS DOUBLE) AS discount "
+    "FROM staging WHERE Selling_Price IS NOT NULL AND Original_Price IS NOT NULL AND Original_Price > 0) "
+    "QUALIFY position <= 20"
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phonefeed.operators.cleaning import with_staging
 from phonefeed.operators.enrich import ENRICHED_COLUMNS
 from phonefeed.operators.joins import broadcast_if_small, null_safe_keys
 
@@ -164,3 +165,51 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     for k in keys:
         joined = joined.drop(right[k])
     return joined
+
+
+# Reference SQL (DuckDB) for the reports above, over listing_rows and brand_specs.
+_CONSUME_ORDER = (
+    "Selling_Price DESC NULLS LAST, snapshot_date ASC NULLS LAST, Brand ASC NULLS LAST, Model ASC NULLS LAST, "
+    "Color ASC NULLS LAST, Storage ASC NULLS LAST, OS_Type ASC NULLS LAST, Best_Place_to_Buy ASC NULLS LAST"
+)
+_PREMIUM_BY_SNAPSHOT = """
+SELECT e.* FROM enriched e
+JOIN (SELECT snapshot_date, avg(Selling_Price) AS m FROM enriched GROUP BY snapshot_date) a
+  ON e.snapshot_date = a.snapshot_date
+WHERE e.Selling_Price > a.m
+"""
+ENRICH_LISTINGS_SQL = with_staging("SELECT * FROM enriched")
+PREMIUM_REPORT_SQL = with_staging("SELECT * FROM consume")
+MEAN_PRICE_SQL = with_staging(
+    "SELECT CAST(avg(Selling_Price) AS DOUBLE) AS mean_price, CAST(count(Selling_Price) AS BIGINT) AS priced_rows FROM enriched"
+)
+TOP_ITEM_SQL = with_staging(f"SELECT Brand, Model, Selling_Price FROM consume ORDER BY {_CONSUME_ORDER} LIMIT 1")
+CONSUME_PREVIEW_SQL = with_staging(
+    f"SELECT *, CAST(row_number() OVER (ORDER BY {_CONSUME_ORDER}) AS INTEGER) AS position FROM consume "
+    "QUALIFY position <= 20"
+)
+PREMIUM_BY_SNAPSHOT_SQL = with_staging(_PREMIUM_BY_SNAPSHOT)
+TOP_ITEM_BY_SNAPSHOT_SQL = with_staging(
+    "SELECT snapshot_date, Brand, Model, Selling_Price FROM premium "
+    "QUALIFY row_number() OVER (PARTITION BY snapshot_date ORDER BY Selling_Price DESC NULLS LAST, "
+    "Brand ASC NULLS LAST, Model ASC NULLS LAST, Color ASC NULLS LAST, Storage ASC NULLS LAST, "
+    "OS_Type ASC NULLS LAST, Best_Place_to_Buy ASC NULLS LAST) = 1",
+    premium=_PREMIUM_BY_SNAPSHOT,
+)
+BRAND_PRICE_SUMMARY_SQL = with_staging(
+    "SELECT Brand, CAST(count(*) AS BIGINT) AS listing_count, CAST(count(Selling_Price) AS BIGINT) AS priced_count, "
+    "CAST(avg(Selling_Price) AS DOUBLE) AS mean_price, min(Selling_Price) AS min_price, max(Selling_Price) AS max_price "
+    "FROM enriched GROUP BY Brand"
+)
+RETAILER_SUMMARY_SQL = with_staging(
+    "SELECT Best_Place_to_Buy, CAST(count(*) AS BIGINT) AS listing_count, CAST(avg(Selling_Price) AS DOUBLE) AS mean_price "
+    "FROM consume GROUP BY Best_Place_to_Buy"
+)
+OS_SHARE_SQL = with_staging(
+    "SELECT OS_Type, CAST(count(*) AS BIGINT) AS listing_count, "
+    "CAST(count(*) / sum(count(*)) OVER () AS DOUBLE) AS share FROM enriched GROUP BY OS_Type"
+)
+PRICE_BAND_COUNTS_SQL = with_staging(
+    "SELECT CAST(floor(Selling_Price / 10000) * 10000 AS INTEGER) AS band_start, CAST(count(*) AS BIGINT) AS listing_count "
+    "FROM enriched WHERE Selling_Price IS NOT NULL GROUP BY 1"
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from phonefeed.functions.prices import rating_value
 from phonefeed.functions.text import trim_spaces
-from phonefeed.operators.cleaning import REQUIRED_COLUMNS, STAGING_COLUMNS, dedupe_rows, require_not_null
+from phonefeed.operators.cleaning import REQUIRED_COLUMNS, STAGING_COLUMNS, dedupe_rows, require_not_null, with_staging
 from phonefeed.operators.report import above_group_mean, group_stats_join
 
 PRICE = "Selling_Price"
@@ -88,3 +88,43 @@ def price_outliers(
     return scored.where(F.abs(F.col("robust_z")) > threshold).select(
         *[c for c in STAGING_COLUMNS if c in staging.columns], "group_median", "robust_z"
     )
+
+
+# Reference SQL (DuckDB) for the summaries above, over listing_rows.
+_RATING_SPACE = "[ \t\n\x0b\f\r\u00a0]"
+_PEERS = "p.Brand IS NOT DISTINCT FROM g.Brand AND p.Model IS NOT DISTINCT FROM g.Model AND p.Storage IS NOT DISTINCT FROM g.Storage"
+BRAND_SHARE_BY_SNAPSHOT_SQL = with_staging(
+    "SELECT snapshot_date, Brand, CAST(count(*) AS BIGINT) AS row_count, "
+    "CAST(count(*) / sum(count(*)) OVER (PARTITION BY snapshot_date) AS DOUBLE) AS share FROM staging GROUP BY 1, 2"
+)
+VARIANT_MIX_SQL = with_staging("SELECT Memory, Storage, CAST(count(*) AS BIGINT) AS row_count FROM staging GROUP BY 1, 2")
+MODEL_VARIANT_COUNTS_SQL = with_staging(
+    "SELECT Brand, Model, CAST(count(DISTINCT struct_pack(c := Color, m := Memory, s := Storage)) AS BIGINT) AS variant_count, "
+    "CAST(count(*) AS BIGINT) AS row_count FROM staging WHERE Brand IS NOT NULL AND Model IS NOT NULL GROUP BY 1, 2"
+)
+RATING_BY_BRAND_SQL = f"""
+WITH kept AS (
+  SELECT trim(Brand, ' ') AS Brand,
+         regexp_replace(Rating, '^{_RATING_SPACE}+|{_RATING_SPACE}+$', '', 'g') AS r
+  FROM (SELECT DISTINCT * FROM listing_rows) WHERE Memory IS NOT NULL AND Storage IS NOT NULL),
+v AS (
+  SELECT Brand, CASE WHEN regexp_full_match(r, '[0-9]+(\\.[0-9]+)?') AND TRY_CAST(r AS DOUBLE) BETWEEN 0 AND 5
+                     THEN TRY_CAST(r AS DOUBLE) END AS x FROM kept)
+SELECT Brand, CAST(count(x) AS BIGINT) AS rated_count, CAST(avg(x) AS DOUBLE) AS mean_rating FROM v GROUP BY Brand
+"""
+ABOVE_BRAND_MEAN_SQL = with_staging(
+    "SELECT s.*, a.m AS brand_mean FROM staging s "
+    "JOIN (SELECT Brand, CAST(avg(Selling_Price) AS DOUBLE) AS m FROM staging GROUP BY Brand) a "
+    "ON s.Brand IS NOT DISTINCT FROM a.Brand WHERE s.Selling_Price > a.m"
+)
+PRICE_OUTLIERS_SQL = with_staging(
+    f"""
+SELECT p.*, g.med AS group_median, (p.Selling_Price - g.med) / (1.4826 * d.mad) AS robust_z
+FROM priced p JOIN med g ON {_PEERS} JOIN mad d ON {_PEERS.replace("g.", "d.")}
+WHERE g.m >= 5 AND d.mad > 0 AND abs((p.Selling_Price - g.med) / (1.4826 * d.mad)) > 3.5
+""",
+    priced="SELECT * FROM staging WHERE Selling_Price IS NOT NULL",
+    med="SELECT Brand, Model, Storage, count(*) AS m, quantile_cont(Selling_Price, 0.5) AS med FROM priced GROUP BY ALL",
+    mad=f"SELECT p.Brand, p.Model, p.Storage, quantile_cont(abs(p.Selling_Price - g.med), 0.5) AS mad "
+    f"FROM priced p JOIN med g ON {_PEERS} GROUP BY ALL",
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from phonefeed.operators import cleaning, enrich, history, quality, report
 from phonefeed.operators.ranking import price_order
 from phonefeed.sources import csv as csv_source
+from phonefeed.operators.cleaning import with_staging
 from phonefeed.sources.store import TableStore, path_exists
 
 LANDING = "landing"
@@ -145,3 +146,16 @@ def seed_current_state(staging: DataFrame, store: TableStore, before) -> DataFra
     """Build the current-state table from every snapshot older than ``before`` in one pass."""
     store.write(history.current_state(staging.where(F.col("snapshot_date") < F.lit(before))), CURRENT_LISTINGS)
     return store.read(CURRENT_LISTINGS)
+
+
+# Reference SQL (DuckDB): the published rows of the newest snapshot, as the refresh writes them.
+LISTING_REFRESH_SQL = with_staging(
+    "SELECT Brand, Model, Color, Storage, Selling_Price, OS_Type, Best_Place_to_Buy FROM consume",
+    source="(SELECT * FROM listing_rows WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_rows))",
+)
+# Reference SQL (DuckDB): the staging table after a partition rebuild equals cleaning everything.
+SNAPSHOT_PARTITION_OVERWRITE_SQL = cleaning.CLEAN_LISTINGS_SQL
+# Reference SQL (DuckDB): the current-state table after merging every snapshot.
+LISTING_UPSERT_SQL = history.LISTING_UPSERT_SQL
+# Reference SQL (DuckDB): quarantined lines with their reasons.
+QUARANTINE_LISTINGS_SQL = quality.QUARANTINE_LISTINGS_SQL

@@ -77,3 +77,15 @@ def stream_file_counts_hourly(spark: SparkSession, events: DataFrame, root: str,
     if not store.exists("file_counts_hourly"):
         return spark.createDataFrame([], "hour_start timestamp, object_count bigint, bytes bigint")
     return store.read("file_counts_hourly")
+
+
+# Reference SQL (DuckDB) for the final results of the notification streams, over upload_events.
+UNIQUE_EVENTS_SQL = "SELECT DISTINCT * FROM upload_events"
+HOURLY_FILE_COUNTS_SQL = """
+WITH items AS (
+  SELECT DISTINCT object_name, generation, time_created, size_bytes FROM upload_events
+  WHERE event_type = 'OBJECT_FINALIZE' AND suffix(object_name, '.csv'))
+SELECT to_timestamp(floor(epoch_us(time_created) / 3600000000) * 3600) AS hour_start,
+       CAST(count(*) AS BIGINT) AS object_count, CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM items GROUP BY 1
+"""
