@@ -10,16 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every executor.
+# Largest side, in rows, that is broadcast to every executor. A session can lower or raise
+# it with the setting below.
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROW_LIMIT_SETTING = "phonefeed.broadcast.maxRows"
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+def broadcast_row_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_ROW_LIMIT_SETTING, str(BROADCAST_ROW_LIMIT)))
+
+
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    limit = broadcast_row_limit(df) if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when ``df`` is proven small, else ``df`` unchanged."""
     return F.broadcast(df) if is_small(df, max_rows) else df
 
