@@ -61,16 +61,28 @@ def project_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def clean_listings(landing: DataFrame) -> DataFrame:
+def clean_listings(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed staging rows from landed lines.
 
     Output columns: snapshot_date (when the input has it), Brand, Model, Color (trimmed of
-    spaces), Memory, Storage (unchanged), Selling_Price, Original_Price (32-bit integers).
+    spaces), Memory, Storage (unchanged), Selling_Price, Original_Price (32-bit integers),
+    then any ``keep`` columns of the landed lines (they must be functions of the landed
+    columns, such as :func:`line_salt`, so that they do not change which lines are repeats).
     """
     kept = require_not_null(dedupe_rows(landing), REQUIRED_COLUMNS)
     typed = lenient_int(trim_columns(kept, TRIMMED_COLUMNS), PRICE_COLUMNS)
     columns = [c for c in STAGING_COLUMNS if c in landing.columns]
-    return project_columns(typed, columns)
+    return project_columns(typed, columns + list(keep))
+
+
+SALT = "_salt"
+
+
+def line_salt(landing: DataFrame) -> DataFrame:
+    """Add a hash of every landed column: distinct landed lines get (almost surely) distinct
+    salts, so staging rows that become identical after cleaning can still be told apart
+    when they are range-partitioned for a sorted write."""
+    return landing.withColumn(SALT, F.xxhash64(*[F.col(f"`{c}`") for c in landing.columns]))
 
 
 def duck_price(column: str) -> str:

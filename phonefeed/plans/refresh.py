@@ -29,8 +29,19 @@ CURRENT_LISTINGS = "listings_current"
 
 
 def by_price(df: DataFrame):
-    """Storage order: Selling_Price descending, ties by the other columns (spreads equal prices)."""
-    return price_order(df.columns)
+    """Storage order: Selling_Price descending, ties by the other columns, then the salt.
+
+    The other columns spread equal prices over writers; the salt, a function of each
+    row's origin, also spreads a run of identical rows.
+    """
+    columns = [c for c in df.columns if c != cleaning.SALT]
+    order = price_order(columns)
+    return order + [F.col(cleaning.SALT)] if cleaning.SALT in df.columns else order
+
+
+def file_position_salt(df: DataFrame) -> DataFrame:
+    """Salt rows read from stored files by their file and position (deterministic)."""
+    return df.withColumn(cleaning.SALT, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
 
 
 def land_csv(spark: SparkSession, landing_root: str, store: TableStore, infer_types: bool = False) -> DataFrame:
@@ -51,8 +62,8 @@ def load_lookup(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
 
 def clean(landing: DataFrame, store: TableStore) -> DataFrame:
     """Write the staging table (sorted by descending price) from landed lines."""
-    staging = cleaning.clean_listings(landing)
-    store.write(staging, STAGING, order_by=by_price(staging))
+    staging = cleaning.clean_listings(cleaning.line_salt(landing), keep=(cleaning.SALT,))
+    store.write(staging, STAGING, order_by=by_price(staging), hidden=(cleaning.SALT,))
     return store.read(STAGING)
 
 
@@ -70,8 +81,9 @@ def enrich_stage(store: TableStore, specs: DataFrame) -> DataFrame:
 
 def publish(store: TableStore) -> DataFrame:
     """Write the consume table (above-mean listings, sorted) and the top item."""
-    consume = report.premium_report(store.read(ENRICHED))
-    store.write(consume, CONSUME, order_by=by_price(consume))
+    enriched = file_position_salt(store.read(ENRICHED))
+    consume = report.above_mean(enriched).select(*enrich.ENRICHED_COLUMNS, cleaning.SALT)
+    store.write(consume, CONSUME, order_by=by_price(consume), hidden=(cleaning.SALT,))
     store.write(report.top_item(store.read(CONSUME)), TOP_ITEM)
     return store.read(CONSUME)
 

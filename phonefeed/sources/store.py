@@ -69,17 +69,21 @@ class TableStore:
         name: str,
         order_by: list[Column] | None = None,
         partition_by: list[str] | None = None,
+        hidden: tuple[str, ...] = (),
     ) -> str:
         """Replace table ``name`` with ``df``; returns the new version's folder.
 
         ``order_by`` stores the rows range-partitioned and sorted, so reading the files in
-        name order gives that order.
+        name order gives that order. ``hidden`` columns may take part in the order (a salt
+        that splits runs of identical rows across writers) and are not stored.
         """
         versions = self._versions(name)
         number = (versions[-1][0] + 1) if versions else 1
         target = f"{self.table_path(name)}/v{number:08d}"
         if order_by:
             df = df.orderBy(*order_by)
+        if hidden:
+            df = df.drop(*hidden)
         writer = df.write.mode("errorifexists").option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
         )
