@@ -99,6 +99,16 @@ def retailer_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.retailer_variants(tables.brand_specs(spark, data_dir))
 
 
+def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging brand spellings by brand key, with exact and key matches in the lookup."""
+    return enrich.brand_spelling_variants(staging_rows(spark, data_dir), tables.brand_specs(spark, data_dir))
+
+
+def snapshot_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: staging rows, repeated rows and NULL counts, to follow feed quality."""
+    return summaries.snapshot_quality_trend(staging_rows(spark, data_dir))
+
+
 def premium_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, enriched listings priced strictly above that snapshot's mean."""
     return report.premium_by_snapshot(materialize(enriched_rows(spark, data_dir)))

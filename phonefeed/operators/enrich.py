@@ -111,6 +111,36 @@ def retailer_variants(specs: DataFrame) -> DataFrame:
     )
 
 
+
+def brand_spelling_variants(staging: DataFrame, specs: DataFrame) -> DataFrame:
+    """Staging brand spellings grouped by brand key, with what the exact join does to them.
+
+    One row per non-NULL staging Brand spelling: brand_key, Brand, row_count,
+    exact_match (the spelling is a lookup brand), key_match (some lookup brand has the
+    same key, so normalised matching would keep its rows) and key_spellings (spellings
+    sharing the key). Rows are counted per spelling first; everything after works on one
+    row per spelling.
+    """
+    per = (
+        staging.where(F.col("Brand").isNotNull())
+        .groupBy("Brand")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("brand_key", brand_key("Brand"))
+    )
+    lookup = rename_key(specs, "_lookup_brand")
+    exact = broadcast_if_small(lookup.select(F.col("_lookup_brand").alias("_exact")).distinct())
+    keys = broadcast_if_small(lookup.select(brand_key("_lookup_brand").alias("_key")).distinct())
+    flagged = per.join(exact, per["Brand"] == exact["_exact"], "left").join(keys, per["brand_key"] == keys["_key"], "left")
+    spellings = per.groupBy("brand_key").agg(F.count(F.lit(1)).alias("key_spellings"))
+    return flagged.join(spellings, "brand_key", "inner").select(
+        "brand_key",
+        "Brand",
+        "row_count",
+        F.col("_exact").isNotNull().alias("exact_match"),
+        F.col("_key").isNotNull().alias("key_match"),
+        "key_spellings",
+    )
+
 # Reference SQL (DuckDB) for the lookup reports, over listing_rows and brand_specs.
 _KEY_CHARS = KEY_WHITESPACE
 ENRICH_NORMALIZED_SQL = with_staging(
@@ -136,3 +166,10 @@ RETAILER_VARIANTS_SQL = (
     "CAST(count(DISTINCT Best_Place_to_Buy) AS BIGINT) AS spelling_count, CAST(count(*) AS BIGINT) AS brand_count "
     "FROM brand_specs WHERE Best_Place_to_Buy IS NOT NULL GROUP BY 1"
 )
+BRAND_SPELLING_VARIANTS_SQL = with_staging(
+    f"SELECT lower(trim(Brand, '{_KEY_CHARS}')) AS brand_key, Brand, row_count, "
+    "Brand IN (SELECT Brand FROM brand_specs) AS exact_match, "
+    f"lower(trim(Brand, '{_KEY_CHARS}')) IN (SELECT lower(trim(Brand, '{_KEY_CHARS}')) FROM brand_specs) AS key_match, "
+    f"CAST(count(*) OVER (PARTITION BY lower(trim(Brand, '{_KEY_CHARS}'))) AS BIGINT) AS key_spellings FROM per",
+    per="SELECT Brand, CAST(count(*) AS BIGINT) AS row_count FROM staging WHERE Brand IS NOT NULL GROUP BY Brand",
+)

@@ -90,6 +90,25 @@ def price_outliers(
     )
 
 
+
+def snapshot_quality_trend(staging: DataFrame) -> DataFrame:
+    """Per snapshot: staging rows, repeated rows and NULLs of the columns that may be NULL.
+
+    Identical rows are collapsed first (map-side), so the per-snapshot aggregation adds up
+    weighted distinct rows: repeated_rows is rows minus distinct rows of that snapshot.
+    """
+    cols = [c for c in STAGING_COLUMNS if c in staging.columns]
+    distinct = staging.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    nullable = ["Brand", "Model", "Color", "Selling_Price", "Original_Price"]
+    return distinct.groupBy("snapshot_date").agg(
+        F.sum("_c").cast("long").alias("staging_rows"),
+        (F.sum("_c") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+        *[
+            F.sum(F.when(F.col(c).isNull(), F.col("_c")).otherwise(0)).cast("long").alias(f"null_{c.lower()}")
+            for c in nullable
+        ],
+    )
+
 # Reference SQL (DuckDB) for the summaries above, over listing_rows.
 _RATING_SPACE = "[ \t\n\x0b\f\r\u00a0]"
 _PEERS = "p.Brand IS NOT DISTINCT FROM g.Brand AND p.Model IS NOT DISTINCT FROM g.Model AND p.Storage IS NOT DISTINCT FROM g.Storage"
@@ -128,3 +147,12 @@ WHERE g.m >= 5 AND d.mad > 0 AND abs((p.Selling_Price - g.med) / (1.4826 * d.mad
     mad=f"SELECT p.Brand, p.Model, p.Storage, quantile_cont(abs(p.Selling_Price - g.med), 0.5) AS mad "
     f"FROM priced p JOIN med g ON {_PEERS} GROUP BY ALL",
 )
+SNAPSHOT_QUALITY_TREND_SQL = with_staging(
+    "SELECT snapshot_date, CAST(sum(c) AS BIGINT) AS staging_rows, CAST(sum(c) - count(*) AS BIGINT) AS repeated_rows, "
+    + ", ".join(
+        f"CAST(sum(CASE WHEN {c} IS NULL THEN c ELSE 0 END) AS BIGINT) AS null_{c.lower()}"
+        for c in ["Brand", "Model", "Color", "Selling_Price", "Original_Price"]
+    )
+    + " FROM distinct_rows GROUP BY snapshot_date",
+    distinct_rows="SELECT *, count(*) AS c FROM staging GROUP BY ALL",
+)
