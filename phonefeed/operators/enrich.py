@@ -40,8 +40,8 @@ def lookup_join(df: DataFrame, lookup: DataFrame, key: str = "Brand") -> DataFra
     lookup is broadcast when a bounded count shows it is small; the listing side is then
     never shuffled, so a brand holding a large share of rows costs nothing extra.
     """
-    side = rename_key(lookup, "_lookup_key")
-    side = broadcast_if_small(side)
+    checked = broadcast_if_small(lookup)
+    side = rename_key(checked, "_lookup_key")
     return df.join(side, df[key] == side["_lookup_key"], "inner").drop("_lookup_key")
 
 
