@@ -1,9 +1,9 @@
 """Lenient number parsing for the text columns of the landed listings.
 
-Prices arrive as free text. The rule kept from the original pipeline (a non-ANSI integer
-cast) is: after stripping leading and trailing control characters and spaces (U+0000 to
-U+0020, and U+007F), the text must be an optional sign, digits, and an optional point
-followed by digits, with at least one digit. Its integer part, truncated toward zero,
+Prices arrive as free text. The rule, that of a lenient (non-ANSI) integer cast, is: after
+stripping leading and trailing control characters and spaces (U+0000 to U+0020, and
+U+007F), the text must be an optional sign, digits, and an optional point followed by
+digits, with at least one digit. Its integer part, truncated toward zero,
 is the price when it fits a 32-bit integer. Anything else becomes NULL; the row stays.
 """
 

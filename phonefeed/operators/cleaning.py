@@ -1,8 +1,8 @@
 """Cleaning: landed listing lines to typed staging rows.
 
-Order matters and is kept from the original job: exact repeats are removed first (on every
-landed column), then rows without Memory or Storage are dropped, then text is trimmed and
-prices parsed. Rows that become equal only after trimming therefore all stay.
+Order matters: exact repeats are removed first (on every landed column), then rows
+without Memory or Storage are dropped, then text is trimmed and prices parsed. Rows that
+become equal only after trimming therefore all stay.
 """
 
 from __future__ import annotations

@@ -182,7 +182,10 @@ def fit_brand_model(labelled: DataFrame) -> dict[str, DataFrame]:
     lower = labelled.groupBy(F.lower(_first_token(F.col("Model"))).alias("_token"), "Brand").agg(
         F.count(F.lit(1)).alias("n")
     )
-    vote = lambda t: t.groupBy("_token").agg(F.max_by("Brand", F.struct("n", F.col("Brand"))).alias("_brand"))
+    def vote(counts: DataFrame) -> DataFrame:
+        # Most frequent brand per token; equal counts go to the greater brand text.
+        return counts.groupBy("_token").agg(F.max_by("Brand", F.struct("n", F.col("Brand"))).alias("_brand"))
+
     overall = labelled.groupBy("Brand").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "Brand").limit(1)
     return {"exact": vote(exact), "lower": vote(lower), "overall": overall}
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phonefeed import jobs
-from phonefeed.operators import cleaning, clusters, models, sketches
+from phonefeed.operators import cleaning, clusters, models
 
 
 @pytest.fixture(scope="module")
@@ -121,4 +121,3 @@ def test_product_clusters_group_spelling_variants(spark):
     keys = {k for k, _ in got.values()}
     assert len(keys) == 2
     assert got["Zentro Z5"][1] == 3 and got["Zentro Z6"][1] == 1
-    assert sketches is not None

@@ -1,7 +1,6 @@
 """Scalar rules: lenient price parsing, space trimming, matching keys, ratings."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from phonefeed.functions import brand_key, parse_price, price_unreadable, rating_value, trim_spaces
 
@@ -72,4 +71,3 @@ def test_numeric_prices_truncate(spark):
 
     df = spark.createDataFrame([(12999.99,), (-0.9,), (float("nan"),), (3e10,)], "p double")
     assert [r[0] for r in lenient_int(df, ["p"]).collect()] == [12999, 0, None, None]
-    assert F is not None

@@ -93,3 +93,28 @@ def test_exact_join_without_broadcast_still_matches(spark, odd_dir):
         assert _sorted(joined) == expected
     finally:
         spark.conf.unset(joins.BROADCAST_ROW_LIMIT_SETTING)
+
+
+ALL_TABLE_JOBS = [
+    name
+    for name in dir(jobs)
+    if not name.startswith("_")
+    and callable(getattr(jobs, name))
+    and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
+    and name not in ("staging_rows", "enriched_rows", "consume_rows")
+]
+
+
+def test_no_plan_moves_a_whole_table_into_one_task(spark, data_root):
+    tiny = os.path.join(data_root, "sf0.001")
+    offenders = []
+    for name in ALL_TABLE_JOBS:
+        df = getattr(jobs, name)(spark, tiny)
+        df.write.format("noop").mode("overwrite").save()
+        lines = _plan(df).split("\n")
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                below = lines[i + 1] if i + 1 < len(lines) else ""
+                if "HashAggregate" not in below and "ObjectHashAggregate" not in below:
+                    offenders.append((name, line.strip(), below.strip()))
+    assert not offenders, offenders

@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from phonefeed.operators.ranking import global_row_number, price_order, price_rank, top_3_per_brand, top_n
 
 SCHEMA = "snapshot_date date, Brand string, Model string, Color string, Memory string, Storage string, Selling_Price int, Original_Price int"
@@ -97,4 +95,3 @@ def test_window_group_limit_runs_before_the_shuffle(spark):
     df = spark.createDataFrame(_rows(n=20), SCHEMA)
     plan = top_3_per_brand(df)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert F is not None
