@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from phonefeed.operators.delivery import csv_finalize_events
 from phonefeed.sources.store import TableStore
+from phonefeed.streaming.files import sink_has_commits
 from phonefeed.sources.tables import EVENT_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -42,6 +43,8 @@ def stream_event_dedupe(spark: SparkSession, events: DataFrame, sink: str, check
         .start(sink)
     )
     _run(query)
+    if not sink_has_commits(spark, sink):
+        return spark.createDataFrame([], events.schema).select(*EVENT_COLUMNS)
     return spark.read.parquet(sink).select(*EVENT_COLUMNS)
 
 

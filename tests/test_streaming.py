@@ -102,3 +102,15 @@ def test_event_dedupe_and_hourly_counts(spark, work_dir):
     hourly = event_streams.stream_file_counts_hourly(spark, stream, os.path.join(work_dir, "h"), os.path.join(work_dir, "ck2"))
     got = {str(r[0]): (r[1], r[2]) for r in hourly.collect()}
     assert got == {"2026-06-01 02:00:00": (2, 250), "2026-06-08 01:00:00": (1, 70)}
+
+
+def test_streams_with_nothing_arrived_return_empty_results(spark, work_dir):
+    watch = os.path.join(work_dir, "watch")
+    os.makedirs(watch)
+    specs = spark.createDataFrame([("A", "Shop", "OS1")], "Brand string, Best_Place_to_Buy string, OS_Type string")
+    landed = file_streams.stream_land_files(spark, watch, os.path.join(work_dir, "l"), os.path.join(work_dir, "ck1"))
+    published = file_streams.refresh_on_arrival(spark, watch, specs, os.path.join(work_dir, "t"), os.path.join(work_dir, "ck2"))
+    means = file_streams.stream_snapshot_means(spark, watch, os.path.join(work_dir, "m"), os.path.join(work_dir, "ck3"))
+    counts = file_streams.stream_watermarked_counts(spark, watch, os.path.join(work_dir, "w"), os.path.join(work_dir, "ck4"))
+    assert [df.count() for df in (landed, published, means, counts)] == [0, 0, 0, 0]
+    assert published.columns == ["Brand", "Model", "Color", "Storage", "Selling_Price", "OS_Type", "Best_Place_to_Buy"]
