@@ -13,8 +13,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def new_session(app_name: str = "phonefeed", master: str | None = None, partitions: int = 8) -> SparkSession:
-    """A session configured the way the jobs expect (UTC, AQE on, no web UI)."""
+    """A session configured the way the jobs expect.
+
+    UTC session time, adaptive execution with skew-join splitting, no web UI, and the
+    RocksDB state store for streaming state (seen notification ids, line keys), which
+    keeps large state off the JVM heap. Choose the state store before a stream's first
+    run: a checkpoint written with one provider cannot be read with another.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -25,6 +34,7 @@ def new_session(app_name: str = "phonefeed", master: str | None = None, partitio
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
 
