@@ -1,0 +1 @@
+"""Batch jobs that compose the operators and store every layer in a table store."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving snapshot files and bucket notifications."""
