@@ -356,5 +356,9 @@ def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole refresh of the newest snapshot, every layer stored; returns consume rows."""
-    store = TableStore(spark, run_dir(spark, "refresh"))
-    return refresh_plan.listing_refresh(tables.listing_rows(spark, data_dir), tables.brand_specs(spark, data_dir), store)
+    return refresh_plan.refresh_tables(
+        spark,
+        f"{data_dir.rstrip('/')}/{tables.LISTING_ROWS}.parquet",
+        f"{data_dir.rstrip('/')}/{tables.BRAND_SPECS}.parquet",
+        run_dir(spark, "refresh"),
+    )

@@ -109,6 +109,18 @@ def listing_refresh(landing: DataFrame, specs: DataFrame, store: TableStore) ->
     return consume.drop("snapshot_date")
 
 
+def refresh_tables(spark: SparkSession, landing_path: str, specs_path: str, tables_root: str) -> DataFrame:
+    """The whole refresh from table locations.
+
+    ``landing_path`` holds the landed listing lines and ``specs_path`` the brand lookup
+    (Parquet tables); every layer is written below ``tables_root``. Returns the published
+    rows of the newest snapshot.
+    """
+    landing = spark.read.parquet(landing_path)
+    specs = spark.read.parquet(specs_path)
+    return listing_refresh(landing, specs, TableStore(spark, tables_root))
+
+
 def quarantine(landing: DataFrame, store: TableStore) -> DataFrame:
     """Write lines cleaning would drop or whose price is unreadable (with a reason) to their
     own table, and the passing lines to the table cleaning reads."""
