@@ -118,3 +118,33 @@ def test_no_plan_moves_a_whole_table_into_one_task(spark, data_root):
                 if "HashAggregate" not in below and "ObjectHashAggregate" not in below:
                     offenders.append((name, line.strip(), below.strip()))
     assert not offenders, offenders
+
+
+def test_sorted_staging_write_spreads_identical_rows(spark, work_dir):
+    import datetime as dt
+
+    # Made-up landed lines: 3,000 lines from different files that clean to one identical
+    # staging row, plus 6,000 ordinary lines.
+    hot = [
+        (f"mobiles/snapshot_date=2026-06-01/part-{i:05d}.csv", dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 1, 0, i % 60),
+         "Zentro", "Zentro Z5", "Red", "4 GB", "64 GB", "4.1", "9999", "10999")
+        for i in range(3000)
+    ]
+    rest = [
+        ("mobiles/snapshot_date=2026-06-01/part-x.csv", dt.date(2026, 6, 1), dt.datetime(2026, 6, 1, 1, 0, 0),
+         f"B{i % 50}", f"M{i}", "Blue", "4 GB", "64 GB", "4.0", str(1000 + i), str(2000 + i))
+        for i in range(6000)
+    ]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(tables.LANDING_COLUMNS, ["string", "date", "timestamp"] + ["string"] * 8))
+    landing = spark.createDataFrame(hot + rest, schema)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store = TableStore(spark, work_dir)
+        refresh.clean(landing, store)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    path = store.current_path(refresh.STAGING)
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    holding = [f for f in files if spark.read.parquet(os.path.join(path, f)).where(F.col("Model") == "Zentro Z5").count() > 0]
+    assert len(holding) > 1
+    assert store.read(refresh.STAGING).where(F.col("Model") == "Zentro Z5").count() == 3000
