@@ -244,7 +244,9 @@ def discount_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings added or removed between the two newest snapshots."""
-    return history.snapshot_diff(staging_rows(spark, data_dir))
+    landing = tables.listing_rows(spark, data_dir)
+    dates = cleaning.require_not_null(landing, cleaning.REQUIRED_COLUMNS).select("snapshot_date")
+    return history.snapshot_diff(cleaning.clean_listings(landing), dates=dates)
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

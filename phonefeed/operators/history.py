@@ -17,13 +17,17 @@ PRICE = "Selling_Price"
 LISTING_KEY = ["Brand", "Model", "Color", "Memory", "Storage"]
 
 
-def snapshot_diff(staging: DataFrame, keys: list[str] = LISTING_KEY) -> DataFrame:
+def snapshot_diff(staging: DataFrame, keys: list[str] = LISTING_KEY, dates: DataFrame | None = None) -> DataFrame:
     """Keys present in exactly one of the two newest snapshots: 'added' or 'removed'.
 
-    One aggregation over the rows of the two dates; no join.
+    One aggregation over the rows of the two dates; no join. ``dates`` may supply a
+    cheaper relation with the same snapshot_date values as ``staging`` (such as the landed
+    lines that pass cleaning's filter: removing repeats never removes a date), so finding
+    the two dates does not need the de-duplicated table.
     """
-    newest = staging.agg(F.max("snapshot_date")).scalar()
-    previous = staging.where(F.col("snapshot_date") < newest).agg(F.max("snapshot_date")).scalar()
+    source = staging if dates is None else dates
+    newest = source.agg(F.max("snapshot_date")).scalar()
+    previous = source.where(F.col("snapshot_date") < newest).agg(F.max("snapshot_date")).scalar()
     rows = staging.where((F.col("snapshot_date") == newest) | (F.col("snapshot_date") == previous))
     flags = rows.groupBy(*keys).agg(
         F.max(F.col("snapshot_date") == newest).alias("_in_new"),
