@@ -121,3 +121,20 @@ def test_product_clusters_group_spelling_variants(spark):
     keys = {k for k, _ in got.values()}
     assert len(keys) == 2
     assert got["Zentro Z5"][1] == 3 and got["Zentro Z6"][1] == 1
+
+
+def test_product_clusters_cover_every_spelling_once(spark, small_dir, staging_rows):
+    got = jobs.product_clusters(spark, small_dir).collect()
+    spellings = {}
+    for r in staging_rows:
+        if r[2] is not None:
+            key = (r[1], r[2], r[4], r[5])
+            spellings[key] = spellings.get(key, 0) + 1
+    assert {(r["Brand"], r["Model"], r["Memory"], r["Storage"]): r["row_count"] for r in got} == spellings
+    clusters_seen = {}
+    for r in got:
+        total = clusters_seen.setdefault(r["product_key"], [0, 0, r["cluster_spellings"], r["cluster_rows"]])
+        total[0] += 1
+        total[1] += r["row_count"]
+    assert all(n == spellings_n and rows == rows_n for n, rows, spellings_n, rows_n in clusters_seen.values())
+    assert len(clusters_seen) < len(got)
