@@ -25,7 +25,7 @@ WINDOW_WORDS = 3
 
 BUCKETS = 1 << 16
 # Pseudo-counts that pull the ratio of rare buckets towards one.
-PRIOR_COUNT = 20
+PRIOR_COUNT = 100
 # Mean log-likelihood ratio below which a text is rejected.
 THRESHOLD = -0.05
 # Trusted rows used to fit the target model; more are sampled down by a hash of their id.
@@ -160,3 +160,13 @@ def judge_quality(
         .withColumn("base_failed", failed)
         .select("row", *FIGURES, "ratio", "base_failed", (~F.col("base_failed") & (F.col("ratio") >= threshold)).alias("kept"))
     )
+
+
+def keep_good(docs: DataFrame, weights: DataFrame, text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """Rows of ``docs`` that ``judge_quality`` keeps.
+
+    The verdict is applied by exploding to one row or none. A filter would be pushed below
+    the columns it is built from, and each of them computed again wherever it is used.
+    """
+    judged = judge_quality(docs, weights, text_column, threshold)
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("row"))).alias("row")).select("row.*")
