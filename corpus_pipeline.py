@@ -16,8 +16,7 @@ from phonefeed.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality filter keeps."""
-    judged = quality.judge_quality(docs, queries.quality_model(spark, docs, data_dir))
-    return judged.where("kept").select("row.*")
+    return quality.keep_good(docs, queries.quality_model(spark, docs, data_dir))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
