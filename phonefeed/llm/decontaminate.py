@@ -30,7 +30,7 @@ DRIFT = 16
 UNITS = "km|m|cm|mm|kg|g|mg|l|ml|s|ms|h|min|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|ft|inch(?:es)?|lbs?|gb|mb|tb|mah|mp|hz|mhz|ghz|w|kw|v|dollars?|euros?|rupees?|percent"
 
 # One typed mark before each slot value; private-use characters do not occur in clean text.
-NUMBER, UNIT, NAME = "", "", ""
+NUMBER, UNIT, NAME = "\ue001", "\ue002", "\ue003"
 
 
 def template_tokens(text: Column) -> Column:

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonefeed.llm import decontaminate, language, packing, quality, simhash
+from phonefeed.llm import decontaminate, html_text, language, packing, quality, simhash, toxicity, urls
+from phonefeed.llm import token_files as token_store
+from phonefeed.session import run_dir
 from phonefeed.sources.tables import read_table
 
 
@@ -54,3 +56,31 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in the packed training sequences."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with its host, path, matching rule and verdict."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents' token files and return what they hold of each document."""
+    folder = run_dir(spark, "token-files")
+    token_store.write_token_files(read_table(spark, data_dir, "documents"), folder)
+    return token_store.read_token_files(spark, folder)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its toxicity score, learned from labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page with its main text."""
+    pages = read_table(spark, data_dir, "pages")
+    found = html_text.extract_text(pages, html_text.fit_pages(pages))
+    return found.select("row.page_id", "row.url", "text", "n_chars")

@@ -21,6 +21,8 @@ END_OF_TEXT = 0
 REMEMBERED_PIECES = 600_000
 # A space with white space on both sides, or at the end after other white space.
 UNSAFE_CUT = re.compile(r"\s \s|\s \Z| \Z")
+# A letter before a character that is none also ends a piece for the tokenizer.
+WORD_END = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[\x00-@\[-`{-\x7f])")
 ID_TYPE = np.dtype("<u4")
 
 
@@ -31,6 +33,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self.pieces: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -39,14 +42,17 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text."""
         if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces = {}
+            self.pieces, self.words = {}, {}
         cut = [None if UNSAFE_CUT.search(t) else t.split(" ") for t in texts]
         whole = iter(self._encode([t for t, c in zip(texts, cut) if c is None]))
         heads = iter(self._encode([c[0] for c in cut if c is not None]))
         new = list({p for c in cut if c is not None for p in c[1:] if p not in self.pieces})
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            self.pieces.update(zip(part, self._encode([" " + p for p in part])))
+        parts = [WORD_END.split(" " + p) for p in new]
+        words = list({w for p in parts for w in p if w not in self.words})
+        for start in range(0, len(words), 10_000):
+            part = words[start : start + 10_000]
+            self.words.update(zip(part, self._encode(part)))
+        self.pieces.update((p, b"".join(map(self.words.__getitem__, w))) for p, w in zip(new, parts))
         ids = self.pieces.__getitem__
         return [next(whole) if c is None else next(heads) + b"".join(map(ids, c[1:])) for c in cut]
 
