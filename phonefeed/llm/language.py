@@ -39,6 +39,7 @@ UNSEEN_CHARACTER = 1e-7
 # Longer runs of letters are scored in parts of this length.
 MAX_WORD = 64
 WORDS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 500
 # Words whose scores a Python worker remembers; the store is emptied when it is full.
 REMEMBERED_WORDS = 400_000
 # Texts with a smaller score are rejected by ``keep_identified``.
@@ -121,8 +122,12 @@ class PieceModel:
             total += np.log(np.maximum(self.forward(self.table[self.lattice([part])], len(part))[-1, 0], 1e-300))
         return total
 
-    def text_scores(self, texts: list[str]) -> list[np.ndarray]:
+    def text_scores(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Log-probability of each text in every language (zeros without letters)."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self._some_scores(texts[start : start + TEXTS_AT_ONCE])
+
+    def _some_scores(self, texts: list[str]) -> list[np.ndarray]:
         split = [WORD.findall(t.lower()) for t in texts]
         if len(self.places) > REMEMBERED_WORDS:
             self.places, self.scores = {}, self.scores[:0]

@@ -11,14 +11,17 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 0
-# Pieces whose ids a Python worker remembers; the store is emptied when it is full.
-REMEMBERED_PIECES = 600_000
+# Pieces, and words in them, whose ids a Python worker remembers; a full store is emptied.
+REMEMBERED_PIECES = 300_000
+REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 200
 # A space with white space on both sides, or at the end after other white space.
 UNSAFE_CUT = re.compile(r"\s \s|\s \Z| \Z")
 # A letter before a character that is none also ends a piece for the tokenizer.
@@ -39,21 +42,25 @@ class TextEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in found]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text."""
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text, a few texts at a time."""
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self._encode_some(texts[start : start + TEXTS_AT_ONCE])
+
+    def _encode_some(self, texts: list[str]) -> list[bytes]:
         if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces, self.words = {}, {}
+            self.pieces = {}
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {}
         cut = [None if UNSAFE_CUT.search(t) else t.split(" ") for t in texts]
         whole = iter(self._encode([t for t, c in zip(texts, cut) if c is None]))
         heads = iter(self._encode([c[0] for c in cut if c is not None]))
-        new = list({p for c in cut if c is not None for p in c[1:] if p not in self.pieces})
-        parts = [WORD_END.split(" " + p) for p in new]
-        words = list({w for p in parts for w in p if w not in self.words})
-        for start in range(0, len(words), 10_000):
-            part = words[start : start + 10_000]
-            self.words.update(zip(part, self._encode(part)))
-        self.pieces.update((p, b"".join(map(self.words.__getitem__, w))) for p, w in zip(new, parts))
-        ids = self.pieces.__getitem__
+        new = set().union(*(c[1:] for c in cut if c is not None)).difference(self.pieces)
+        parts = {p: WORD_END.split(" " + p) for p in new}
+        words = list(set().union(*parts.values()).difference(self.words))
+        self.words.update(zip(words, self._encode(words)))
+        word_ids, ids = self.words.__getitem__, self.pieces.__getitem__
+        self.pieces.update((p, b"".join(map(word_ids, w))) for p, w in parts.items())
         return [next(whole) if c is None else next(heads) + b"".join(map(ids, c[1:])) for c in cut]
 
 
