@@ -50,8 +50,10 @@ def consume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def premium_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched listings priced strictly above the mean of all enriched listings."""
-    return consume_rows(spark, data_dir)
+    """Write the enriched and consume tables; return the listings priced above the mean of all."""
+    store = TableStore(spark, run_dir(spark, "premium"))
+    refresh_plan.store_enriched(staging_rows(spark, data_dir), tables.brand_specs(spark, data_dir), store)
+    return refresh_plan.publish(store)
 
 
 def mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +72,9 @@ def consume_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows with OS and retailer from the exactly matching lookup brand."""
-    return enriched_rows(spark, data_dir)
+    """Write the enriched table: staging rows with OS and retailer of the exactly matching brand."""
+    store = TableStore(spark, run_dir(spark, "enrich"))
+    return refresh_plan.store_enriched(staging_rows(spark, data_dir), tables.brand_specs(spark, data_dir), store)
 
 
 def enrich_normalized(spark: SparkSession, data_dir: str) -> DataFrame:

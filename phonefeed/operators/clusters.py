@@ -5,8 +5,9 @@ units ('4GB' and '4 GB') and by long listing titles that append the colour in br
 and a marketing description to the model name. A product key removes those differences:
 
 - brand: surrounding white space removed, lower-cased;
-- model: the text before the first '(' of a title, white space runs collapsed to one
-  space, trimmed, lower-cased;
+- model: a title's text before its bracketed colour, white space runs collapsed to one
+  space, trimmed, lower-cased; brackets that hold no colour of the feed, such as '(5G)',
+  belong to the model;
 - memory and storage: all white space removed, upper-cased.
 
 Rows are reduced to distinct spellings with their row counts before anything else, so
@@ -25,8 +26,8 @@ SPELLING_COLUMNS = ["Brand", "Model", "Memory", "Storage"]
 _WS = r"[\s\u00a0]+"
 
 
-def model_key(c: Column) -> Column:
-    base = F.regexp_replace(c, r"\(.*$", "")
+def model_key(c: Column, names_colour: Column) -> Column:
+    base = F.when(names_colour, F.regexp_replace(c, r"(?s)\(.*$", "")).otherwise(c)
     return F.lower(F.btrim(F.regexp_replace(base, _WS, " "), F.lit(" ")))
 
 
@@ -34,9 +35,9 @@ def unit_key(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, _WS, ""))
 
 
-def product_key(brand: Column, model: Column, memory: Column, storage: Column) -> Column:
+def product_key(brand: Column, model: Column, memory: Column, storage: Column, names_colour: Column) -> Column:
     """One text key per product; NULL parts are kept as empty parts."""
-    parts = [whitespace_key(brand), model_key(model), unit_key(memory), unit_key(storage)]
+    parts = [whitespace_key(brand), model_key(model, names_colour), unit_key(memory), unit_key(storage)]
     return F.concat_ws("|", *[F.coalesce(p, F.lit("")) for p in parts])
 
 
@@ -48,8 +49,13 @@ def product_clusters(staging: DataFrame) -> DataFrame:
     Rows with NULL Model are left out: they name no product.
     """
     rows = staging.where(F.col("Model").isNotNull())
-    spellings = rows.groupBy(*SPELLING_COLUMNS).agg(F.count(F.lit(1)).alias("row_count")).withColumn(
-        "product_key", product_key(F.col("Brand"), F.col("Model"), F.col("Memory"), F.col("Storage"))
+    colours = staging.select(whitespace_key(F.col("Color")).alias("bracket")).where("bracket != ''").distinct()
+    spellings = (
+        rows.groupBy(*SPELLING_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("bracket", whitespace_key(F.regexp_extract("Model", r"\(([^)]*)\)", 1)))
+        .join(colours.withColumn("names_colour", F.lit(True)), "bracket", "left")
+        .withColumn("product_key", product_key(*[F.col(c) for c in SPELLING_COLUMNS], F.coalesce("names_colour", F.lit(False))))
     )
     sizes = spellings.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("cluster_spellings"), F.sum("row_count").cast("long").alias("cluster_rows")

@@ -27,13 +27,15 @@ def _assign(x: Column, centers: list[float]) -> Column:
     return cluster
 
 
-def price_kmeans(staging: DataFrame, k: int = 5, max_iter: int = 200, tol: float = 1e-12) -> DataFrame:
+def price_kmeans(staging: DataFrame, k: int = 5, tol: float = 1e-9) -> DataFrame:
     """Five price levels by 1-D k-means (Lloyd) on log10 of positive prices.
 
     Rows are first reduced to (price, weight) pairs, checkpointed, and every iteration is
-    one weighted aggregation with ``k`` result rows. Iteration stops at a fixed point:
-    assignments unchanged and centres equal to their cluster means. Output: cluster 0..k-1
-    in ascending centre order, center and size.
+    one weighted aggregation with ``k`` result rows. Seeds are quantiles of the distinct
+    prices, so a common price cannot claim several. A centre that loses all its points moves
+    to the point farthest from any centre. Iteration stops only at a fixed point: assignments
+    unchanged and centres equal to their cluster means. Output: cluster 0..k-1 in ascending
+    centre order, center and size; no rows with fewer than ``k`` distinct prices.
     """
     points = materialize(
         staging.where(F.col(PRICE) > 0)
@@ -42,14 +44,14 @@ def price_kmeans(staging: DataFrame, k: int = 5, max_iter: int = 200, tol: float
         .select(F.log10(F.col(PRICE).cast("double")).alias("x"), "w")
     )
     probs = [(i + 0.5) / k for i in range(k)]
-    seeds = points.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]), F.col("w")).alias("q")).first()["q"]
-    centers = sorted(seeds or [])
-    if len(centers) < k:
+    start = points.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("q"), F.count("x").alias("n")).first()
+    if start["n"] < k:
         return points.where(F.lit(False)).select(
             F.lit(0).alias("cluster"), F.col("x").alias("center"), F.col("w").alias("size")
         )
+    centers = sorted(start["q"])
     sizes = None
-    for _ in range(max_iter):
+    while True:
         stats = (
             points.groupBy(_assign(F.col("x"), centers).alias("c"))
             .agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("m"), F.sum("w").alias("n"))
@@ -57,10 +59,12 @@ def price_kmeans(staging: DataFrame, k: int = 5, max_iter: int = 200, tol: float
         )
         by_cluster = {r["c"]: (r["m"], r["n"]) for r in stats}
         new_sizes = [by_cluster.get(i, (None, 0))[1] for i in range(k)]
-        if any(n == 0 for n in new_sizes):
-            # An empty cluster: restart from evenly spaced centres over the occupied range.
-            lo, hi = min(centers), max(centers)
-            centers = [lo + (hi - lo) * i / (k - 1) for i in range(k)] if hi > lo else centers
+        if 0 in new_sizes:
+            occupied = [by_cluster[i][0] for i in sorted(by_cluster)]
+            distance = F.array_min(F.array(*[F.abs(F.col("x") - F.lit(c)) for c in occupied]))
+            farthest = points.agg(F.max_by("x", distance)).first()[0]
+            spare = [centers[i] for i in range(k) if new_sizes[i] == 0][1:]
+            centers = sorted([*occupied, farthest, *spare])
             sizes = None
             continue
         new_centers = [by_cluster[i][0] for i in range(k)]

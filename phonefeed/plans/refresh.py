@@ -73,10 +73,15 @@ def profile(store: TableStore) -> DataFrame:
     return store.read(STAGING_QUALITY)
 
 
+def store_enriched(staging: DataFrame, specs: DataFrame, store: TableStore) -> DataFrame:
+    """Write the enriched table from staging rows and the lookup."""
+    store.write(enrich.enrich_listings(staging, specs), ENRICHED)
+    return store.read(ENRICHED)
+
+
 def enrich_stage(store: TableStore, specs: DataFrame) -> DataFrame:
     """Write the enriched table from the stored staging table and the lookup."""
-    store.write(enrich.enrich_listings(store.read(STAGING), specs), ENRICHED)
-    return store.read(ENRICHED)
+    return store_enriched(store.read(STAGING), specs, store)
 
 
 def publish(store: TableStore) -> DataFrame:

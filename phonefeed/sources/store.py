@@ -4,7 +4,8 @@ Each write of a table goes to a new version folder ``<root>/<name>/v00000001`` a
 only once Spark's commit protocol has written its ``_SUCCESS`` marker. Readers take the
 newest committed version, so a write that fails part-way leaves the previous content
 readable. On object stores, where renames are not atomic, this still holds because no
-rename is involved. Old versions are kept; a single writer per table is assumed.
+rename is involved. A store keeps the newest versions it wrote itself and removes its older
+ones; versions of other runs are never touched. A single writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+# Versions of a table that a store keeps of those it wrote; a DataFrame may still read one.
+KEPT_VERSIONS = 3
+
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -41,6 +45,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -90,6 +95,11 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        written = self._written.setdefault(name, [])
+        written.append(target)
+        while len(written) > KEPT_VERSIONS:
+            fs, jpath = _hadoop_fs(self.spark, written.pop(0))
+            fs.delete(jpath, True)
         return target
 
     def read(self, name: str) -> DataFrame:

@@ -87,6 +87,20 @@ def test_kmeans_is_a_fixed_point(spark, small_dir, staging_rows):
     assert sum(s for _, _, s in out) == len(xs)
 
 
+def test_kmeans_fills_every_cluster_when_one_price_dominates(spark):
+    prices = [999] * 60 + [1000, 1001, 1002, 90000] * 10
+    rows = spark.createDataFrame([(p,) for p in prices], "Selling_Price int")
+    sizes = [r["size"] for r in models.price_kmeans(rows).orderBy("cluster").collect()]
+    assert len(sizes) == 5 and min(sizes) > 0 and sum(sizes) == len(prices)
+
+
+def test_product_clusters_keep_brackets_that_name_no_colour(spark):
+    rows = [("Z", m, "Red", "4 GB", "64 GB") for m in ("Z5 (4G)", "Z5 (5G)", "Z5 (Red) slim phone", "Z5")]
+    df = spark.createDataFrame(rows, "Brand string, Model string, Color string, Memory string, Storage string")
+    key = {r["Model"]: r["product_key"] for r in clusters.product_clusters(df).collect()}
+    assert key["Z5"] == key["Z5 (Red) slim phone"] and len(set(key.values())) == 3
+
+
 def test_price_model_beats_brand_median_baseline(spark, small_dir):
     predictions, metrics = models.price_model(jobs.staging_rows(spark, small_dir))
     m = metrics.first()

@@ -65,6 +65,35 @@ def test_watermark_drops_files_later_than_three_days(spark, work_dir):
     assert counts == {"2026-06-15": (2, 1), "2026-06-12": (1, 1), "2026-06-22": (1, 1), "2026-06-19": (1, 1)}
 
 
+def test_watermark_holds_for_the_file_right_after_the_one_that_raised_it(spark, work_dir):
+    watch, root, ck = (os.path.join(work_dir, x) for x in ("watch", "t", "ck"))
+    write_snapshot_file(watch, "2026-06-15", "a.csv", [_line("A", "m", "1")], T0)
+    write_snapshot_file(watch, "2026-06-22", "b.csv", [_line("A", "m", "1")], T0 + 10)
+    write_snapshot_file(watch, "2026-06-15", "c.csv", [_line("A", "m", "1")], T0 + 20)
+    file_streams.stream_watermarked_counts(spark, watch, root, ck)
+    write_snapshot_file(watch, "2026-06-15", "d.csv", [_line("A", "m", "1")], T0 + 30)  # after a restart
+    got = file_streams.stream_watermarked_counts(spark, watch, root, ck)
+    assert {str(r["snapshot_date"]): r["file_count"] for r in got.collect()} == {"2026-06-15": 1, "2026-06-22": 1}
+
+
+def test_snapshot_means_count_files_with_old_modification_times(spark, work_dir):
+    watch, root, ck = (os.path.join(work_dir, x) for x in ("watch", "t", "ck"))
+    write_snapshot_file(watch, "2026-06-08", "a.csv", [_line("A", "m", "10")], T0)
+    file_streams.stream_snapshot_means(spark, watch, root, ck)
+    write_snapshot_file(watch, "2026-06-01", "b.csv", [_line("A", "m", "30")], T0 - 30 * 86_400)
+    got = file_streams.stream_snapshot_means(spark, watch, root, ck)
+    assert {str(r[0]): r[3] for r in got.collect()} == {"2026-06-08": 10.0, "2026-06-01": 30.0}
+
+
+def test_refresh_gets_past_a_first_file_without_lines(spark, work_dir):
+    watch = os.path.join(work_dir, "watch")
+    specs = spark.createDataFrame([("A", "Shop", "OS1")], "Brand string, Best_Place_to_Buy string, OS_Type string")
+    write_snapshot_file(watch, "2026-06-01", "a.csv", [], T0)
+    write_snapshot_file(watch, "2026-06-01", "b.csv", [_line("A", "m", "10"), _line("A", "n", "30")], T0 + 10)
+    got = file_streams.refresh_on_arrival(spark, watch, specs, os.path.join(work_dir, "t"), os.path.join(work_dir, "ck"))
+    assert [r["Model"] for r in got.collect()] == ["n"]
+
+
 def test_snapshot_means_update_with_late_files(spark, work_dir):
     watch = os.path.join(work_dir, "watch")
     root, ck = os.path.join(work_dir, "t"), os.path.join(work_dir, "ck")
