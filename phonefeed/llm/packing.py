@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phonefeed.llm.storage import Workspace
-from phonefeed.llm.tokens import ID_TYPE, encoder, tokenizer_path
+from phonefeed.llm.tokens import rank_encoding, rank_path
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 # Cost of a sequence: its length plus a fixed share per sequence, plus attention, which
@@ -74,12 +74,12 @@ def pack(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndar
 
 def count_tokens(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path: str | None = None) -> DataFrame:
     """``(id, n_tokens)`` of every row, with one token more for the end of the text."""
-    path = tokenizer_path(path)
+    path = rank_path(path)
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        sizes = [len(ids) // ID_TYPE.itemsize + 1 for ids in encoder(path).encode(texts.tolist())]
-        return pd.Series(sizes, dtype="int64")
+        encode = rank_encoding(path).encode_ordinary
+        return pd.Series([len(encode(text)) + 1 for text in texts], dtype="int64")
 
     return docs.select(F.col(id_column).alias("id"), count(F.coalesce(text_column, F.lit(""))).alias("n_tokens"))
 

@@ -8,12 +8,14 @@ hold one are encoded whole.
 
 from __future__ import annotations
 
+import base64
 import functools
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -73,3 +75,22 @@ def encoder(path: str) -> TextEncoder:
 def tokenizer_path(path: str | None = None) -> str:
     """``path``, or the byte-level vocabulary in the folder TOKENIZER_DIR."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+# The same vocabulary as a rank file, whose encoder is several times faster but gives no
+# tokenizer-file ids; it serves to count tokens.
+RANK_FILE = "byte_bpe_50k.tiktoken"
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def rank_path(path: str | None = None) -> str:
+    """``path``, or the byte-level rank file in the folder TOKENIZER_DIR."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
+@functools.cache
+def rank_encoding(path: str) -> tiktoken.Encoding:
+    """The worker's encoding for a rank file; special tokens are ordinary text."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
