@@ -6,8 +6,9 @@ and a marketing description to the model name. A product key removes those diffe
 
 - brand: surrounding white space removed, lower-cased;
 - model: a title's text before its bracketed colour, white space runs collapsed to one
-  space, trimmed, lower-cased; brackets that hold no colour of the feed, such as '(5G)',
-  belong to the model;
+  space, trimmed, lower-cased. A bracket names a colour when the feed has that colour, or
+  when it holds no digit and a description follows; others, as in 'Z5 (5G)', belong to the
+  model;
 - memory and storage: all white space removed, upper-cased.
 
 Rows are reduced to distinct spellings with their row counts before anything else, so
@@ -55,7 +56,8 @@ def product_clusters(staging: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("row_count"))
         .withColumn("bracket", whitespace_key(F.regexp_extract("Model", r"\(([^)]*)\)", 1)))
         .join(colours.withColumn("names_colour", F.lit(True)), "bracket", "left")
-        .withColumn("product_key", product_key(*[F.col(c) for c in SPELLING_COLUMNS], F.coalesce("names_colour", F.lit(False))))
+        .withColumn("names_colour", F.coalesce("names_colour", F.col("Model").rlike(r"\([^)\d]+\)\s+\S")))
+        .withColumn("product_key", product_key(*[F.col(c) for c in SPELLING_COLUMNS], F.col("names_colour")))
     )
     sizes = spellings.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("cluster_spellings"), F.sum("row_count").cast("long").alias("cluster_rows")
