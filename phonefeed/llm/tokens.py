@@ -1,35 +1,101 @@
 """Byte-level BPE token ids, with every distinct piece of text encoded once per worker.
 
-The tokenizer never joins text across a space that follows or precedes other text: a space
-belongs to the word after it. Texts are therefore cut at their spaces, and the ids of each
-piece are remembered. Runs of white space that such a cut could change are rare; texts that
-hold one are encoded whole.
+The tokenizer never joins text across a single space between two words: the space belongs
+to the word after it. Texts are therefore cut at such spaces, and the ids of each piece are
+remembered. Pieces are split into words here and merged by the tokenizer's model, which
+skips the library's bookkeeping of offsets; pieces with characters whose class may differ
+between Unicode versions go through the whole tokenizer.
 """
 
 from __future__ import annotations
 
 import base64
+import codecs
 import functools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 0
 # Pieces, and words in them, whose ids a Python worker remembers; a full store is emptied.
-REMEMBERED_PIECES = 300_000
-REMEMBERED_WORDS = 500_000
-TEXTS_AT_ONCE = 200
-# A space with white space on both sides, or at the end after other white space.
-UNSAFE_CUT = re.compile(r"\s \s|\s \Z| \Z")
-# A letter before a character that is none also ends a piece for the tokenizer.
-WORD_END = re.compile(r"(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[\x00-@\[-`{-\x7f])")
+REMEMBERED = 700_000
+# Longer pieces and words rarely repeat and are not remembered.
+REMEMBERED_LENGTH = 100
 ID_TYPE = np.dtype("<u4")
 
+# How both forms of the vocabulary split text into words before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORDS = regex.compile(SPLIT_PATTERN)
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Below this character (Latin, Greek, Cyrillic) all Unicode versions in use agree on classes.
+SETTLED_CLASSES = "\u0530"
+
+
+def byte_letters() -> str:
+    """The printable characters that stand for the bytes 0 to 255 in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the others for U+0100 onwards.
+    """
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [byte for byte in range(256) if byte not in plain]
+    return "".join(chr(byte if byte in plain else 0x100 + hidden.index(byte)) for byte in range(256))
+
+
+class WordIds(dict):
+    """Ids of words as the tokenizer splits them, as little-endian 32-bit bytes, merged on first use."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.merge = tokenizer.model.tokenize
+        self.letters = byte_letters()
+
+    def __missing__(self, word: str) -> bytes:
+        letters, _ = codecs.charmap_decode(word.encode(), "strict", self.letters)
+        ids = array("I", [token.id for token in self.merge(letters)]).tobytes()
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+
+class PieceIds(dict):
+    """Ids of pieces that follow a space, as little-endian 32-bit bytes, encoded on first use.
+
+    A piece that is empty or starts with white space belongs to a longer run of white space
+    and has no ids of its own: looking it up raises ``KeyError``.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.words = WordIds(tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text that stands alone."""
+        if text and max(text) >= SETTLED_CLASSES:
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
+
+    def __missing__(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace():
+            raise KeyError(piece)
+        ids = self.encode(" " + piece)
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Empty the stores that have grown full."""
+        for store in (self, self.words):
+            if len(store) > REMEMBERED:
+                store.clear()
+
 
 class TextEncoder:
     """Encodes texts to the ids of one tokenizer file, as little-endian 32-bit bytes."""
@@ -37,33 +103,19 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=ID_TYPE).tobytes() for e in found]
+        self.pieces = PieceIds(self.tokenizer)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text, a few texts at a time."""
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            yield from self._encode_some(texts[start : start + TEXTS_AT_ONCE])
-
-    def _encode_some(self, texts: list[str]) -> list[bytes]:
-        if len(self.pieces) > REMEMBERED_PIECES:
-            self.pieces = {}
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        cut = [None if UNSAFE_CUT.search(t) else t.split(" ") for t in texts]
-        whole = iter(self._encode([t for t, c in zip(texts, cut) if c is None]))
-        heads = iter(self._encode([c[0] for c in cut if c is not None]))
-        new = set().union(*(c[1:] for c in cut if c is not None)).difference(self.pieces)
-        parts = {p: WORD_END.split(" " + p) for p in new}
-        words = list(set().union(*parts.values()).difference(self.words))
-        self.words.update(zip(words, self._encode(words)))
-        word_ids, ids = self.words.__getitem__, self.pieces.__getitem__
-        self.pieces.update((p, b"".join(map(word_ids, w))) for p, w in parts.items())
-        return [next(whole) if c is None else next(heads) + b"".join(map(ids, c[1:])) for c in cut]
+        """Ids of each text, one text at a time."""
+        for text in texts:
+            self.pieces.forget()
+            try:
+                yield self._join(text.split(" "))
+            except KeyError:  # a longer run of white space must stay in one piece
+                yield self._join(SINGLE_SPACE.split(text))
+
+    def _join(self, pieces: list[str]) -> bytes:
+        return b"".join([self.pieces.encode(pieces[0]), *map(self.pieces.__getitem__, pieces[1:])])
 
 
 @functools.cache
@@ -80,7 +132,6 @@ def tokenizer_path(path: str | None = None) -> str:
 # The same vocabulary as a rank file, whose encoder is several times faster but gives no
 # tokenizer-file ids; it serves to count tokens.
 RANK_FILE = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def rank_path(path: str | None = None) -> str:
