@@ -27,7 +27,7 @@ from phonefeed.operators import (
     summaries,
 )
 from phonefeed.plans import refresh as refresh_plan
-from phonefeed.session import materialize, run_dir
+from phonefeed.session import run_dir, store_once
 from phonefeed.sources import tables
 from phonefeed.sources.store import TableStore
 
@@ -114,7 +114,7 @@ def snapshot_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot, enriched listings priced strictly above that snapshot's mean."""
-    return report.premium_by_snapshot(materialize(enriched_rows(spark, data_dir)))
+    return report.premium_by_snapshot(store_once(enriched_rows(spark, data_dir)))
 
 
 def top_item_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +214,12 @@ def model_variant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def above_brand_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows priced strictly above their brand's mean price."""
-    return summaries.above_brand_mean(materialize(staging_rows(spark, data_dir)))
+    return summaries.above_brand_mean(store_once(staging_rows(spark, data_dir)))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows far from their peer group's median price (robust z-score above 3.5)."""
-    return summaries.price_outliers(materialize(staging_rows(spark, data_dir)))
+    return summaries.price_outliers(store_once(staging_rows(spark, data_dir)))
 
 
 def price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state listings: seed from older snapshots, merge the newest, merge it again (no-op)."""
-    staging = materialize(staging_rows(spark, data_dir))
+    staging = store_once(staging_rows(spark, data_dir))
     store = TableStore(spark, run_dir(spark, "upsert"))
     newest = staging.agg(F.max("snapshot_date")).first()[0]
     if newest is None:
@@ -336,17 +336,17 @@ def price_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted prices for the newest snapshot; logs test and baseline mean absolute error."""
+    """Predicted prices for the newest snapshot; stores test and baseline mean absolute error."""
     predictions, metrics = models.price_model(staging_rows(spark, data_dir))
-    row = metrics.first()
+    row = store_once(metrics, "price-model-metrics").first()
     log.info("price model: test MAE %s, baseline MAE %s over %s rows", row["test_mae"], row["baseline_mae"], row["test_rows"])
     return predictions
 
 
 def brand_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brands inferred from model text for rows without a brand; logs held-out accuracy."""
+    """Brands inferred from model text for rows without a brand; stores held-out accuracy."""
     predictions, metrics = models.brand_from_model(staging_rows(spark, data_dir), tables.brand_specs(spark, data_dir))
-    row = metrics.first()
+    row = store_once(metrics, "brand-model-metrics").first()
     log.info("brand model: held-out accuracy %s over %s rows", row["holdout_accuracy"], row["holdout_rows"])
     return predictions
 

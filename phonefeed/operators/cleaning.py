@@ -69,7 +69,12 @@ def clean_listings(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     then any ``keep`` columns of the landed lines (they must be functions of the landed
     columns, such as :func:`line_salt`, so that they do not change which lines are repeats).
     """
-    kept = require_not_null(dedupe_rows(landing), REQUIRED_COLUMNS)
+    return clean_distinct(dedupe_rows(landing), keep)
+
+
+def clean_distinct(landing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`clean_listings` for landed lines that hold no repeats."""
+    kept = require_not_null(landing, REQUIRED_COLUMNS)
     typed = lenient_int(trim_columns(kept, TRIMMED_COLUMNS), PRICE_COLUMNS)
     columns = [c for c in STAGING_COLUMNS if c in landing.columns]
     return project_columns(typed, columns + list(keep))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonefeed.operators.cleaning import with_staging
-from phonefeed.operators.joins import broadcast_if_small
 from phonefeed.sources.csv import snapshot_date_from_path
 
 FINALIZE = "OBJECT_FINALIZE"
@@ -56,8 +55,7 @@ def late_files(landing: DataFrame) -> DataFrame:
     thresholds = per_date.withColumn("_later_first", F.min("_first_landed").over(later)).select(
         F.col("snapshot_date").alias("_d"), "_later_first"
     )
-    side = broadcast_if_small(thresholds)
-    joined = files.join(side, files["snapshot_date"] == side["_d"], "inner")
+    joined = files.join(thresholds, files["snapshot_date"] == thresholds["_d"], "inner")
     late = joined.where(F.col("_later_first").isNotNull() & (F.col("landed_at") > F.col("_later_first")))
     days = F.floor(
         (F.unix_micros("landed_at") - F.unix_date("snapshot_date").cast("long") * F.lit(MICROS_PER_DAY))

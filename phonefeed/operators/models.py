@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from phonefeed.operators.cleaning import STAGING_COLUMNS
 from phonefeed.operators.joins import broadcast_if_small
-from phonefeed.session import materialize
+from phonefeed.session import store_once
 
 PRICE = "Selling_Price"
 
@@ -30,14 +30,14 @@ def _assign(x: Column, centers: list[float]) -> Column:
 def price_kmeans(staging: DataFrame, k: int = 5, tol: float = 1e-9) -> DataFrame:
     """Five price levels by 1-D k-means (Lloyd) on log10 of positive prices.
 
-    Rows are first reduced to (price, weight) pairs, checkpointed, and every iteration is
+    Rows are first reduced to (price, weight) pairs, stored once, and every iteration is
     one weighted aggregation with ``k`` result rows. Seeds are quantiles of the distinct
     prices, so a common price cannot claim several. A centre that loses all its points moves
     to the point farthest from any centre. Iteration stops only at a fixed point: assignments
     unchanged and centres equal to their cluster means. Output: cluster 0..k-1 in ascending
     centre order, center and size; no rows with fewer than ``k`` distinct prices.
     """
-    points = materialize(
+    points = store_once(
         staging.where(F.col(PRICE) > 0)
         .groupBy(PRICE)
         .agg(F.count(F.lit(1)).alias("w"))
@@ -88,6 +88,12 @@ def _median(c: str) -> Column:
     return F.percentile(F.col(c).cast("double"), 0.5)
 
 
+def _median_ratio() -> Column:
+    """Approximate median of selling to list price, in bounded memory however many ratios there are."""
+    listed = F.when(F.col("Original_Price") > 0, F.col("Original_Price").cast("double"))
+    return F.percentile_approx(F.col(PRICE).cast("double") / listed, 0.5, 10_000)
+
+
 def fit_price_model(train: DataFrame) -> dict[str, DataFrame]:
     """Fit the price model: a per-brand discount ratio and per-key and per-brand medians.
 
@@ -96,18 +102,10 @@ def fit_price_model(train: DataFrame) -> dict[str, DataFrame]:
     median training price of the same (Brand, Model, Memory, Storage) is used, then the
     brand median, then the overall median.
     """
-    with_list = train.where(F.col("Original_Price") > 0).withColumn(
-        "_ratio", F.col(PRICE).cast("double") / F.col("Original_Price").cast("double")
-    )
+    with_list = train.where(F.col("Original_Price") > 0)
     return {
-        "brand_ratio": with_list.groupBy("Brand").agg(_median("_ratio").alias("_brand_ratio")),
-        "global": train.agg(
-            _median(PRICE).alias("_global_median"),
-            F.percentile(
-                F.when(F.col("Original_Price") > 0, F.col(PRICE).cast("double") / F.col("Original_Price").cast("double")),
-                0.5,
-            ).alias("_global_ratio"),
-        ),
+        "brand_ratio": with_list.groupBy("Brand").agg(_median_ratio().alias("_brand_ratio")),
+        "global": train.agg(_median(PRICE).alias("_global_median"), _median_ratio().alias("_global_ratio")),
         "key_median": train.groupBy(*PRICE_KEY).agg(_median(PRICE).alias("_key_median")),
         "brand_median": train.groupBy("Brand").agg(_median(PRICE).alias("_brand_median")),
     }
@@ -131,11 +129,10 @@ def predict_price(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
 
 def _left_stats(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
-    side = broadcast_if_small(renamed)
     cond = F.lit(True)
     for k in keys:
-        cond = cond & rows[k].eqNullSafe(side[f"_s_{k}"])
-    return rows.join(side, cond, "left").drop(*[f"_s_{k}" for k in keys])
+        cond = cond & rows[k].eqNullSafe(renamed[f"_s_{k}"])
+    return rows.join(renamed, cond, "left").drop(*[f"_s_{k}" for k in keys])
 
 
 def brand_median_baseline(train: DataFrame, rows: DataFrame) -> DataFrame:
@@ -152,12 +149,12 @@ def price_model(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns (test rows with predicted_price, one-row metrics: test_mae, baseline_mae,
     test_rows).
     """
-    priced = materialize(staging.where(F.col(PRICE).isNotNull()))
+    priced = store_once(staging.where(F.col(PRICE).isNotNull()))
     newest = priced.agg(F.max("snapshot_date")).first()[0]
     train = priced.where(F.col("snapshot_date") < F.lit(newest))
     test = priced.where(F.col("snapshot_date") == F.lit(newest))
     predicted = predict_price(fit_price_model(train), test)
-    scored = brand_median_baseline(train, predicted)
+    scored = store_once(brand_median_baseline(train, predicted))
     metrics = scored.agg(
         F.avg(F.abs(F.col(PRICE) - F.col("predicted_price"))).alias("test_mae"),
         F.avg(F.abs(F.col(PRICE) - F.col("baseline_price"))).alias("baseline_mae"),
@@ -169,8 +166,13 @@ def price_model(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------- brand from model text
 
 
-def _first_token(c: Column) -> Column:
-    return F.split(F.btrim(c), r"\s+", 2).getItem(0)
+# Votes that a word needs before its share of one brand counts in full.
+WORD_PRIOR = 5
+
+
+def _model_words(c: Column) -> Column:
+    """Distinct lower-case words of a model text."""
+    return F.array_distinct(F.split(F.lower(F.btrim(c)), r"\s+"))
 
 
 def holdout_flag(df: DataFrame, share: float = 0.1, seed: int = 17) -> Column:
@@ -180,28 +182,29 @@ def holdout_flag(df: DataFrame, share: float = 0.1, seed: int = 17) -> Column:
     return unit < F.lit(share)
 
 
-def fit_brand_model(labelled: DataFrame) -> dict[str, DataFrame]:
-    """Token votes: for the first word of Model (exact, then lower-cased), its most frequent brand."""
-    exact = labelled.groupBy(_first_token(F.col("Model")).alias("_token"), "Brand").agg(F.count(F.lit(1)).alias("n"))
-    lower = labelled.groupBy(F.lower(_first_token(F.col("Model"))).alias("_token"), "Brand").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    def vote(counts: DataFrame) -> DataFrame:
-        # Most frequent brand per token; equal counts go to the greater brand text.
-        return counts.groupBy("_token").agg(F.max_by("Brand", F.struct("n", F.col("Brand"))).alias("_brand"))
+def fit_brand_model(labelled: DataFrame) -> DataFrame:
+    """``(word, brand, weight)``: the most frequent brand of every word in Model.
 
-    overall = labelled.groupBy("Brand").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "Brand").limit(1)
-    return {"exact": vote(exact), "lower": vote(lower), "overall": overall}
+    The weight is the brand's share of the word's rows, lower for rare words. The row with
+    word NULL holds the most frequent brand of all and serves texts without a known word.
+    """
+    per_text = labelled.groupBy("Model", "Brand").agg(F.count(F.lit(1)).alias("n"))
+    words = F.concat(_model_words(F.col("Model")), F.array(F.lit(None).cast("string")))
+    counts = per_text.select(F.explode(words).alias("word"), "Brand", "n").groupBy("word", "Brand").agg(F.sum("n").alias("n"))
+    # Equal counts go to the greater brand text.
+    best = counts.groupBy("word").agg(F.max(F.struct("n", "Brand")).alias("best"), F.sum("n").alias("total"))
+    weight = F.when(F.col("word").isNull(), 0.0).otherwise(F.col("best.n") / (F.col("total") + WORD_PRIOR))
+    return store_once(best.select("word", F.col("best.Brand").alias("brand"), weight.alias("weight")), "brand-model")
 
 
-def predict_brand(model: dict[str, DataFrame], rows: DataFrame) -> DataFrame:
-    exact = broadcast_if_small(model["exact"].select(F.col("_token").alias("_t1"), F.col("_brand").alias("_b1")))
-    lower = broadcast_if_small(model["lower"].select(F.col("_token").alias("_t2"), F.col("_brand").alias("_b2")))
-    fallback = model["overall"].first()
-    keyed = rows.withColumns({"_k1": _first_token(F.col("Model")), "_k2": F.lower(_first_token(F.col("Model")))})
-    joined = keyed.join(exact, keyed["_k1"] == exact["_t1"], "left").join(lower, F.col("_k2") == lower["_t2"], "left")
-    guess = F.coalesce(F.col("_b1"), F.col("_b2"), F.lit(fallback["Brand"] if fallback else None))
-    return joined.withColumn("predicted_brand", guess).drop("_k1", "_k2", "_t1", "_b1", "_t2", "_b2")
+def predict_brand(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with predicted_brand: the brand of the word in Model that decides most clearly."""
+    texts = rows.select("Model").distinct()
+    words = texts.select(F.col("Model").alias("_text"), F.explode(_model_words(F.col("Model"))).alias("word"))
+    guesses = words.join(model, "word").groupBy("_text").agg(F.max_by("brand", F.struct("weight", "brand")).alias("_guess"))
+    fallback = model.where("word IS NULL").select("brand").scalar()
+    found = rows.join(guesses, F.col("Model") == F.col("_text"), "left")
+    return found.withColumn("predicted_brand", F.coalesce("_guess", fallback)).drop("_text", "_guess")
 
 
 def brand_from_model(staging: DataFrame, specs: DataFrame, share: float = 0.1) -> tuple[DataFrame, DataFrame]:
@@ -211,7 +214,7 @@ def brand_from_model(staging: DataFrame, specs: DataFrame, share: float = 0.1) -
     them is held out. Returns (rows with NULL Brand plus predicted_brand, one-row metrics:
     holdout_accuracy, holdout_rows).
     """
-    rows = materialize(staging.where(F.col("Model").isNotNull()))
+    rows = store_once(staging.where(F.col("Model").isNotNull()))
     key = "Brand1" if "Brand1" in specs.columns else "Brand"
     brands = broadcast_if_small(specs.select(F.col(key).alias("Brand")).distinct())
     labelled = rows.join(brands, "Brand", "left_semi")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from phonefeed.operators.cleaning import with_staging
 from phonefeed.operators.enrich import ENRICHED_COLUMNS
-from phonefeed.operators.joins import broadcast_if_small
 
 PRICE = "Selling_Price"
 
@@ -76,15 +75,14 @@ def consume_preview(consume: DataFrame, n: int = 20) -> DataFrame:
 def group_stats_join(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     """Attach per-group statistics to every row, NULL keys matching NULL keys.
 
-    The statistics are broadcast when a bounded count proves them small; otherwise the
-    shuffle join relies on adaptive execution to split a hot group.
+    Adaptive execution broadcasts the statistics when their computed size is small, and
+    splits a hot group in the shuffle join otherwise.
     """
     renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
-    side = broadcast_if_small(renamed)
     cond = F.lit(True)
     for k in keys:
-        cond = cond & rows[k].eqNullSafe(side[f"_g_{k}"])
-    return rows.join(side, cond, "inner").drop(*[f"_g_{k}" for k in keys])
+        cond = cond & rows[k].eqNullSafe(renamed[f"_g_{k}"])
+    return rows.join(renamed, cond, "inner").drop(*[f"_g_{k}" for k in keys])
 
 
 def above_group_mean(rows: DataFrame, keys: list[str], column: str = PRICE, mean_col: str = "group_mean") -> DataFrame:

@@ -25,6 +25,7 @@ TOP_ITEM = "top_item"
 LOOKUP = "brand_specs"
 QUARANTINE = "quarantine"
 PASSING = "landing_passed"
+CHECKED = "landing_checked"
 CURRENT_LISTINGS = "listings_current"
 
 
@@ -128,34 +129,34 @@ def refresh_tables(spark: SparkSession, landing_path: str, specs_path: str, tabl
 
 def quarantine(landing: DataFrame, store: TableStore) -> DataFrame:
     """Write lines cleaning would drop or whose price is unreadable (with a reason) to their
-    own table, and the passing lines to the table cleaning reads."""
-    failed, passed = quality.quarantine_split(landing)
+    own table, and clean the passing lines into the staging table.
+
+    Repeats are removed once, in the stored table of checked lines that both parts read."""
+    store.write(quality.with_reason(landing), CHECKED)
+    failed, passed = quality.split_by_reason(store.read(CHECKED))
     store.write(failed, QUARANTINE)
     store.write(passed, PASSING)
+    staging = cleaning.clean_distinct(cleaning.line_salt(store.read(PASSING)), keep=(cleaning.SALT,))
+    store.write(staging, STAGING, order_by=by_price(staging), hidden=(cleaning.SALT,))
     return store.read(QUARANTINE)
 
 
-def write_staging_partitions(landing: DataFrame, path: str, dates: list | None = None) -> None:
-    """Write staging partitioned by snapshot_date, replacing only the partitions written.
-
-    With ``dates`` only those snapshots are recomputed; Spark's dynamic partition
-    overwrite leaves every other partition folder and its files untouched.
-    """
-    rows = landing if dates is None else landing.where(F.col("snapshot_date").isin(*dates))
-    staging = cleaning.clean_listings(rows)
-    (
-        staging.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(path)
-    )
+def write_staging_partitions(landing: DataFrame, path: str) -> None:
+    """Write the whole staging table, partitioned by snapshot_date."""
+    cleaning.clean_listings(landing).write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
 
 
 def snapshot_partition_overwrite(spark: SparkSession, landing: DataFrame, path: str, date) -> DataFrame:
-    """Rebuild staging partition ``date`` in place; build the table first if it is missing."""
+    """Rebuild staging partition ``date`` in place; build the table first if it is missing.
+
+    Only that partition's folder is written, so all others keep their files. An empty result
+    leaves the partition without rows. Without a ``date`` (an empty table) nothing is rebuilt.
+    """
     if not path_exists(spark, path):
         write_staging_partitions(landing, path)
-    write_staging_partitions(landing, path, [date])
+    if date is not None:
+        staging = cleaning.clean_listings(landing.where(F.col("snapshot_date") == F.lit(date)))
+        staging.drop("snapshot_date").write.mode("overwrite").parquet(f"{path}/snapshot_date={date}")
     return spark.read.parquet(path).select(*cleaning.STAGING_COLUMNS)
 
 

@@ -76,12 +76,22 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/phonefeed-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint directory and cut its lineage.
+def store_once(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Compute ``df`` once into a Parquet table of its own and return the stored rows.
 
     Used where a result is read more than once (for example rows and their group
-    statistics) or where an iterative job must not rebuild a long lineage after a lost
-    executor.
+    statistics): each reader scans only the columns it needs.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the reliable checkpoint directory, keeping its partitions.
+
+    Used where later steps rely on the order and numbering of partitions. Other results
+    that are read more than once go through :func:`store_once`.
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -119,6 +119,15 @@ def test_brand_model_accuracy_on_held_out_rows(spark, small_dir):
     assert predictions.where(F.col("Brand").isNotNull()).count() == 0
 
 
+def test_brand_model_reads_every_word(spark):
+    # Made-up listings: "New" precedes models of both brands.
+    texts = [("New Zentro Z5", "Zentro"), ("New Orvo 1", "Orvo"), ("New Orvo 2", "Orvo"), ("Zentro Z6", "Zentro")] * 5
+    model = models.fit_brand_model(spark.createDataFrame(texts, "Model string, Brand string"))
+    rows = spark.createDataFrame([("New Zentro Z9",), ("Unseen",), ("",)], "Model string")
+    found = {r["Model"]: r["predicted_brand"] for r in models.predict_brand(model, rows).collect()}
+    assert found["New Zentro Z9"] == "Zentro" and len(found) == 3 and None not in found.values()
+
+
 def test_product_clusters_group_spelling_variants(spark):
     # Made-up spellings of two products.
     rows = [

@@ -39,6 +39,10 @@ def test_partition_rebuild_touches_only_its_partition(spark, odd_dir, work_dir):
     assert first == _sorted(cleaning.clean_listings(landing))
     again = refresh.snapshot_partition_overwrite(spark, landing, path, newest)
     assert _sorted(again) == first
+    # A snapshot whose lines have all gone leaves no old rows behind.
+    rest = landing.where(F.col("snapshot_date") != F.lit(newest))
+    emptied = refresh.snapshot_partition_overwrite(spark, rest, path, newest)
+    assert emptied.where(F.col("snapshot_date") == F.lit(newest)).count() == 0
 
 
 def test_merging_snapshots_in_order_equals_one_pass(spark, odd_dir, work_dir):
@@ -59,6 +63,7 @@ def test_quarantine_and_passing_lines_partition_the_deduplicated_landing(spark,
     assert failed.count() + passed.count() == landing.distinct().count()
     assert set(r[0] for r in failed.select("reason").distinct().collect()) <= {"missing_memory_or_storage", "unreadable_price"}
     assert quality.quarantine_split(passed)[0].count() == 0
+    assert _sorted(store.read(refresh.STAGING)) == _sorted(cleaning.clean_listings(passed))
 
 
 def _plan(df):
@@ -66,7 +71,7 @@ def _plan(df):
 
 
 def test_lookup_join_is_broadcast_and_no_python_runs(spark, small_dir):
-    plan = _plan(jobs.premium_report(spark, small_dir))
+    plan = _plan(jobs.consume_rows(spark, small_dir))
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
