@@ -1,6 +1,6 @@
 """Join helpers: broadcast a side only after checking that it is small.
 
-A lookup or a table of group statistics is broadcast when one bounded job proves it has at
+A lookup is broadcast when one bounded job proves it has at
 most ``max_rows`` rows and ``max_bytes`` bytes of data. Otherwise the join is left to
 Spark's shuffle join, where adaptive execution splits skewed partitions (one hot key does
 not end up in one task). The outcome is remembered per DataFrame object; a new DataFrame
@@ -49,7 +49,8 @@ def _row_bytes(df: DataFrame) -> Column:
 def is_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of data.
 
-    One bounded job: it reads at most ``max_rows + 1`` rows, however large ``df`` is.
+    For a stored table this reads at most ``max_rows + 1`` rows. An aggregated side would be
+    computed in full first, so leave those to adaptive execution.
     """
     rows = broadcast_row_limit(df) if max_rows is None else max_rows
     size = broadcast_byte_limit(df) if max_bytes is None else max_bytes
