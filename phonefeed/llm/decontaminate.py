@@ -13,7 +13,7 @@ when they are proven small; otherwise the join shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonefeed.llm.storage import Workspace
@@ -105,15 +105,24 @@ def find_leaks(
         "covered",
     )
 
-    # Each slot of a covered item, with the value at the same place of the document.
-    aligned = hits.join(covered, ["doc", "item", "place"]).select("doc", "item", "place", "at", "item_at")
-    aligned = aligned.join(_slots(items, "item").withColumnsRenamed({"at": "slot_at", "value": "item_value"}), "item")
-    aligned = aligned.where(F.col("slot_at").between(F.col("item_at"), F.col("item_at") + WINDOW_TOKENS - 1))
-    aligned = aligned.select("doc", "item", "place", "item_value", (F.col("at") + F.col("slot_at") - F.col("item_at")).alias("at")).distinct()
-    wanted = texts.join(aligned.select("doc").distinct(), "doc", "left_semi")
+    # Runs: stretches of a covered item that the document holds with one drift. Where an item
+    # repeats its own template, several runs cover a slot, and only the longest one is its place
+    # (of equally long runs, the one with the fewest changes).
+    order = Window.partitionBy("doc", "item", "place", "drift").orderBy("item_at")
+    runs = hits.join(covered, ["doc", "item", "place"]).select("doc", "item", "place", "item_at", (F.col("at") - F.col("item_at")).alias("drift"))
+    runs = runs.withColumn("run", F.col("item_at") - F.row_number().over(order)).groupBy("doc", "item", "place", "drift", "run")
+    runs = runs.agg(F.min("item_at").alias("first"), F.max("item_at").alias("last")).withColumn("length", F.col("last") - F.col("first"))
+    aligned = runs.join(_slots(items, "item").withColumnsRenamed({"at": "slot_at", "value": "item_value"}), "item")
+    aligned = aligned.where(F.col("slot_at").between(F.col("first"), F.col("last") + WINDOW_TOKENS - 1))
+    aligned = aligned.withColumn("at", F.col("slot_at") + F.col("drift"))
+    wanted = texts.join(covered.select("doc").distinct(), "doc", "left_semi")
     values = _slots(wanted.select("doc", template_tokens(F.col("text")).alias("tokens")), "doc")
+    same = F.sum((F.col("value") == F.col("item_value")).cast("int")).over(Window.partitionBy("doc", "item", "place", "drift", "run"))
     mapped = (
         aligned.join(values, ["doc", "at"])
+        .withColumn("same", same)
+        .groupBy("doc", "item", "place", "slot_at", "item_value")
+        .agg(F.max_by("value", F.struct("length", "same", "drift")).alias("value"))
         .groupBy("doc", "item", "place", "item_value")
         .agg(F.count_distinct("value").alias("values"), F.max((F.col("value") != F.col("item_value")).cast("int")).alias("changed"))
         .groupBy("doc", "item", "place")

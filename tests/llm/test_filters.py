@@ -44,6 +44,18 @@ def test_reparameterised_questions_are_found_and_other_texts_left_alone(spark):
     assert decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_of_items_that_repeat_their_own_template(spark):
+    # Made-up questions.
+    texts = [
+        "Find the next number: 2, 4, 6, 8, 10, 12, 14",
+        "Then pack 3 red balls then pack 4 red balls then pack 3 red balls then pack 4 red balls",
+    ]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"some words before. {t}. and after") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["changed_slots"]) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(0, 0, 0), (1, 1, 0)}
+
+
 def test_language_of_new_texts(spark):
     english = "the quick brown fox jumps over the lazy dog and then they went home with their friends"
     german = "der schnelle braune fuchs springt über den faulen hund und dann gingen sie nach hause"
