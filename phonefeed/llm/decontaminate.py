@@ -32,38 +32,62 @@ UNITS = "km|m|cm|mm|kg|g|mg|l|ml|s|ms|h|min|hours?|minutes?|seconds?|days?|weeks
 # One typed mark before each slot value; private-use characters do not occur in clean text.
 NUMBER, UNIT, NAME = "\ue001", "\ue002", "\ue003"
 
-
-def template_tokens(text: Column) -> Column:
+# Common words that open a sentence and are no names there.
+OPENERS = (
+    "The|An|This|That|These|Those|There|Here|It|Its|He|She|They|We|You|His|Her|Their|Our|Your|My|Each|Every|All|Both|Some|Any|No|Not|One|"
+    "What|Which|Who|Whose|Whom|When|Where|Why|How|If|Then|So|And|But|Or|For|From|In|On|At|By|To|Of|Off|With|Without|After|Before|During|"
+    "While|Until|Since|Because|Although|As|About|Over|Under|Between|Is|Are|Was|Were|Do|Does|Did|Has|Have|Had|Can|Could|Would|Should|Let|"
+    "Find|Calculate|Compute|Solve|Write|Give|Given|Suppose|Assume|Determine|Explain|Choose|Show|Prove|Consider|Use|Now|Next|First|Finally"
+)
+INNER_NAMES = r"(?<=[\p{Ll}\d,;] )\p{Lu}\p{Ll}+"
+NAMES = rf"(?=\p{{Lu}}\p{{Ll}})(?:(?<=[\p{{Ll}}\d,;] )|(?<![\p{{L}}\p{{M}}\d'’])(?!(?:{OPENERS})(?!\p{{L}})))\p{{Lu}}\p{{Ll}}+"
+# A document may join or split an item's sentences or lack its capitals, so each opening word
+# of an item is looked for both as a name and as a plain word.
+LOWER_OPENINGS = rf"(?<=^|[.!?]\s)(?!(?i:{OPENERS}|A|I)(?!\p{{L}}))\p{{Ll}}+"
+ITEM_NAMES = (f"{NAMES}|{LOWER_OPENINGS}", INNER_NAMES)
+
+
+def template_tokens(text: Column, names: str = NAMES) -> Column:
     """Tokens of a text in order: lower-case words, and slot values behind their type mark.
 
     A number is a run of digits with inner points and commas, a unit is a known measure
-    after a number, and a name is a capitalised word that does not start a sentence.
+    after a number, and a name is what ``names`` matches: by default a capitalised word,
+    except a common one that opens a sentence.
     """
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), f"[{NUMBER}-{NAME}]", " ")
-    marked = F.regexp_replace(marked, r"(?<=[\p{Ll}\d,;] )(\p{Lu}\p{Ll}+)", NAME + "$1")
+    marked = F.regexp_replace(marked, names, NAME + "$0")
     marked = F.regexp_replace(marked, rf"(?i)(?<=\d) ?\b({UNITS})\b", f" {UNIT}$1")
     marked = F.regexp_replace(marked, r"(\d+(?:[.,]\d+)*)", f" {NUMBER}$1 ")
     # What is left between tokens is anything but letters, digits, marks and inner points.
     return F.array_remove(F.split(F.lower(marked), rf"[^\p{{L}}\p{{M}}\d{NUMBER}-{NAME}.,]+|[.,](?!\d)|(?<!\d)[.,]"), "")
 
 
-def _windows(rows: DataFrame, *keys: str) -> DataFrame:
-    """``keys``, ``at`` and ``window`` (a hash) for every window of template tokens.
+def _kinds(tokens: Column) -> Column:
+    """Template tokens without their slot values."""
+    return F.split(F.regexp_replace(F.array_join(tokens, " "), rf"([{NUMBER}-{NAME}])\S*", "$1"), " ")
+
+
+def _windows(rows: DataFrame, *keys: str, choices: bool = False) -> DataFrame:
+    """``keys``, ``at`` and ``window`` (a hash) for every window of ``kinds``.
 
-    A text with fewer tokens than a window has one window over all of them.
+    A text with fewer tokens than a window has one window over all of them. With ``choices``,
+    every place has an array of kinds, and each combination of them gives a window.
     """
-    kinds = F.split(F.regexp_replace(F.array_join("tokens", " "), rf"([{NUMBER}-{NAME}])\S*", "$1"), " ")
-    rows = rows.where(F.size("tokens") > 0).select(*keys, kinds.alias("kinds"))
     n = F.greatest(F.size("kinds") - (WINDOW_TOKENS - 1), F.lit(1))
     parts = [F.slice("kinds", k + 1, n) for k in range(WINDOW_TOKENS)]
     names = [f"t{k}" for k in range(WINDOW_TOKENS)]
-    rows = rows.select(*keys, F.inline(F.arrays_zip(F.sequence(F.lit(0), n - 1).alias("at"), *[p.alias(x) for p, x in zip(parts, names)])))
-    return rows.toDF(*keys, "at", *names).select(*keys, "at", F.xxhash64(*names).alias("window"))
+    # The outer form: Spark would filter by the size of the arrays first and so compute them twice.
+    rows = rows.select(*keys, F.inline_outer(F.arrays_zip(F.sequence(F.lit(0), n - 1).alias("at"), *[p.alias(x) for p, x in zip(parts, names)])))
+    rows = rows.toDF(*keys, "at", *names)
+    for name in names if choices else ():
+        rows = rows.withColumn(name, F.explode_outer(name))
+    return rows.select(*keys, "at", F.xxhash64(*names).alias("window"))
 
 
 def _slots(rows: DataFrame, *keys: str) -> DataFrame:
     """``keys``, ``at`` and ``value`` of every slot."""
-    rows = rows.select(*keys, F.posexplode("tokens").alias("at", "value"))
+    # The outer form, as a filter by size would compute the tokens of texts that a join drops.
+    rows = rows.select(*keys, F.posexplode_outer("tokens").alias("at", "value"))
     return rows.where(F.col("value").rlike(f"^[{NUMBER}-{NAME}]"))
 
 
@@ -83,12 +107,17 @@ def find_leaks(
     text are all reported; repeated rows of a document or an item count once.
     """
     work = Workspace(docs.sparkSession, "decontamination")
-    items = benchmark.select(F.col(item_column).alias("item"), template_tokens(F.col(item_text_column)).alias("tokens"))
-    items = work.store(items.where("item IS NOT NULL").distinct(), "items")
+    forms = F.array(*[template_tokens(F.col(item_text_column), names) for names in ITEM_NAMES])
+    items = benchmark.select(F.col(item_column).alias("item"), forms.alias("forms"))
+    items = work.store(items.where("item IS NOT NULL").distinct().select("item", F.col("forms")[0].alias("tokens"), "forms"), "items")
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc IS NOT NULL")
 
-    item_windows = _windows(items, "item").withColumnRenamed("at", "item_at")
-    windows = _windows(texts.select("doc", template_tokens(F.col("text")).alias("tokens")), "doc")
+    named, plain = _kinds(F.col("forms")[0]), _kinds(F.col("forms")[1])
+    choices = F.zip_with(named, plain, lambda a, b: F.array_distinct(F.array(a, b)))
+    item_windows = _windows(items.where(F.size("tokens") > 0).select("item", choices.alias("kinds")), "item", choices=True)
+    item_windows = item_windows.withColumnRenamed("at", "item_at")
+    tokens = texts.select("doc", template_tokens(F.col("text")).alias("tokens"))
+    windows = _windows(tokens.select("doc", _kinds(F.col("tokens")).alias("kinds")), "doc")
     # Join on distinct windows first: few windows of the corpus occur in the benchmark.
     known = broadcast_if_small(item_windows.select("window").distinct())
     hits = windows.join(known, "window", "left_semi").join(broadcast_if_small(item_windows), "window")

@@ -56,6 +56,18 @@ def test_leaks_of_items_that_repeat_their_own_template(spark):
     assert found == {(0, 0, 0), (1, 1, 0)}
 
 
+def test_leaks_with_other_names_at_the_start_of_sentences(spark):
+    # Made-up questions.
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have now?"
+    plain = "Yesterday was warm. Rivers rose quickly. Farmers moved their sheep uphill"
+    texts = [item.replace("Tom", "Sam"), item, "", plain, plain.lower(), plain.replace(". Rivers", ", rivers")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, plain), (3, plain.lower())], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["changed_slots"] for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found.keys() == {(0, 1), (1, 1), *((doc, same) for doc in (3, 4, 5) for same in (2, 3))}
+    assert found[0, 1] == 1 and found[1, 1] == found[3, 2] == found[3, 3] == 0
+
+
 def test_language_of_new_texts(spark):
     english = "the quick brown fox jumps over the lazy dog and then they went home with their friends"
     german = "der schnelle braune fuchs springt über den faulen hund und dann gingen sie nach hause"
