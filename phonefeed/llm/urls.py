@@ -63,6 +63,39 @@ def page_key(url: Column) -> Column:
     return F.concat(F.regexp_replace(host_of(url), r"^(?:www|m)\.", ""), path, F.lit("?"), F.rtrim(query, F.lit("&")))
 
 
+def _node(url: Column) -> Column:
+    """Page key of a URL; NULL without a host."""
+    return F.when(host_of(url) != "", page_key(url))
+
+
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken; a query or fragment stays as it is."""
+    steps = F.filter(F.split(F.regexp_extract(path, r"(?s)^[^?#]*", 0), "/"), lambda s, i: (i > 0) & (s != "."))
+    none = F.array().cast("array<string>")
+    taken = F.aggregate(
+        steps,
+        none,
+        lambda done, s: F.when(s != "..", F.concat(done, F.array(s))).otherwise(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))),
+    )
+    return F.concat(F.lit("/"), F.array_join(taken, "/"), F.regexp_extract(path, r"(?s)[?#].*$", 0))
+
+
+def resolve(url: Column, to: Column) -> Column:
+    """The URL that a link target names on the page ``url``; NULL for ``mailto:`` and the like."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path_of(url), r"(?s)^/(.*/)?", 1))
+    return (
+        F.when(to.rlike(r"^(?i)[a-z][a-z\d+.-]*://"), to)
+        .when(to.rlike(r"^(?i)[a-z][a-z\d+.-]*:"), F.lit(None))
+        .when(to.startswith("//"), F.concat(F.lit("http:"), to))
+        .when(site == "", F.lit(None))
+        .when(to.startswith("#"), url)
+        .when(to.startswith("?"), F.concat(site, path_of(url), to))
+        .when(to.startswith("/"), F.concat(site, _without_dots(to)))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, to))))
+    )
+
+
 def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; NULL without one."""
     found = F.lit(None)
@@ -73,12 +106,13 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column
 
 
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """``(a, b)`` page keys joined by a canonical link or a refresh redirect in the HTML."""
+    """``(a, b)`` page keys joined by a canonical link or a refresh redirect in the HTML.
+
+    An end without a host is NULL.
+    """
     targets = F.array(*[F.nullif(F.regexp_extract(F.col(html_column), p, 1), F.lit("")) for p in CANONICAL_LINKS])
     links = pages.select(F.col(url_column).alias("url"), F.explode(F.array_compact(targets)).alias("to"))
-    site = F.regexp_extract("url", r"(?s)^.*?://[^/?#]*", 0)
-    to = F.when(F.startswith("to", F.lit("//")), F.concat(F.lit("http:"), "to")).when(F.startswith("to", F.lit("/")), F.concat(site, "to"))
-    return links.select(page_key(F.col("url")).alias("a"), page_key(F.coalesce(to, "to")).alias("b"))
+    return links.select(_node(F.col("url")).alias("a"), _node(resolve(F.col("url"), F.col("to"))).alias("b"))
 
 
 def judge_urls(
@@ -104,7 +138,7 @@ def judge_urls(
 
     links = page_links(pages, url_column, html_column)
     if redirects is not None:
-        links = links.union(redirects.select(page_key(F.col("from_url")), page_key(F.col("to_url"))))
+        links = links.union(redirects.select(_node(F.col("from_url")), _node(F.col("to_url"))))
     groups = connected_components(links, "a", "b", work)
 
     keys = judged.where("key IS NOT NULL").groupBy("key").agg(

@@ -121,3 +121,31 @@ def test_url_rules_and_aliases(spark):
     assert got[3][2:] == (None, "block") and got[4][2:] == (None, "block")
     assert got[5][2:] == (None, "allow") and got[6] == got[7] == ("", "", None, "allow")
     assert got[8] == ("bad.net", "", None, "allow") and got[9][2:] == ("example.com/de/", "block")
+
+
+def test_relative_canonical_links_stay_on_their_site(spark):
+    def link(to):
+        return f'<link rel="canonical" href="{to}">'
+
+    rows = [
+        (1, "http://shop.net/a/b/old.html", link("../new.html")),
+        (2, "http://one.info/a/b/old.html", link("../new.html?x=http://shop.net/")),
+        (3, "http://two.info/c", link("page.html")),
+        (4, "http://three.info", link("http://example.com/de/1")),
+        (5, "http://three.info/x/y", link("./../")),
+        (6, "http://four.info/x", link("mailto:a")),
+        (7, "nowhere", link("x")),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    links = {tuple(r) for r in urls.page_links(pages).collect()}
+    assert links == {
+        ("shop.net/a/b/old?", "shop.net/a/new?"),
+        ("one.info/a/b/old?", "one.info/a/new?x=http://shop.net/"),
+        ("two.info/c?", "two.info/page?"),
+        ("three.info?", "example.com/de/1?"),
+        ("three.info/x/y?", "three.info?"),
+        ("four.info/x?", None),
+        (None, None),
+    }
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages).collect()}
+    assert [i for i, v in sorted(got.items()) if v == "block"] == [1]
