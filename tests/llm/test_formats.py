@@ -87,3 +87,10 @@ def test_main_text_of_unseen_layouts(spark):
     assert got[1] == ("Title First & best. More Second one.", 36)
     assert got[2][0] == "Title First part is here. Second one."
     assert got[3] == got[4] == ("", 0)
+
+
+def test_text_after_icons_and_custom_elements_is_kept():
+    # Made-up page parts.
+    for icon in ("<svg/>", '<svg class="a>b" />', "<svg><path/>x</svg>", "<svg-icon name=a></svg-icon>", "<template-x></template-x>"):
+        text = " ".join(b.text for b in html_text.leaf_blocks(f"<p>{icon}Before</p><p>After</p>"))
+        assert text == "Before After", icon
