@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that ends when the next of its kind starts.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
+# Blocks know this many of the elements around them, from the outermost inwards.
 LONGEST_PATH = 64
 
 TRAINING_PAGES = 200
@@ -53,6 +55,7 @@ def leaf_blocks(page: str) -> list[Block]:
     """Blocks of a page in order: white space collapsed, character references decoded."""
     blocks: list[Block] = []
     path: list[tuple[str, str]] = []
+    n_open: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -60,7 +63,7 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked, in_link
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(x[1] for x in path), min(1.0, linked / len(text))))
+            blocks.append(Block(text, tuple(x[1] for x in path[:LONGEST_PATH]), min(1.0, linked / len(text))))
         parts.clear()
         linked, in_link = 0, False
 
@@ -76,15 +79,16 @@ def leaf_blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif tag and tag not in INLINE:
             close()
-            open_tags = [x[0] for x in path]
             if mark[2]:
-                if tag in open_tags:
-                    del path[len(path) - 1 - open_tags[::-1].index(tag) :]
+                outside = n_open[tag] - 1
+                while n_open[tag] > outside >= 0:
+                    n_open[path.pop()[0]] -= 1
                 continue
             if path and (path[-1][0] == "p" or path[-1][0] == tag in SELF_ENDING):
-                path.pop()
-            if tag not in VOID and len(path) < LONGEST_PATH:
+                n_open[path.pop()[0]] -= 1
+            if tag not in VOID:
                 names = " ".join("".join(n) for n in NAMES.findall(mark[4])).lower()
+                n_open[tag] += 1
                 path.append((tag, " ".join([tag, *(f".{n}" for n in NAME_PART.findall(names))])))
     parts.append(page[at:])
     close()

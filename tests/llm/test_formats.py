@@ -94,3 +94,11 @@ def test_text_after_icons_and_custom_elements_is_kept():
     for icon in ("<svg/>", '<svg class="a>b" />', "<svg><path/>x</svg>", "<svg-icon name=a></svg-icon>", "<template-x></template-x>"):
         text = " ".join(b.text for b in html_text.leaf_blocks(f"<p>{icon}Before</p><p>After</p>"))
         assert text == "Before After", icon
+
+
+def test_closing_deep_elements_keeps_the_outer_ones():
+    # A made-up reply thread.
+    page = "<div class=comments>" + "<div>" * 100 + "deep" + "</div>" * 100 + "<p>reply</p></div><p>after</p>"
+    deep, reply, after = html_text.leaf_blocks(page)
+    assert len(deep.path) == html_text.LONGEST_PATH
+    assert reply.path == ("div .comments", "p") and after.path == ("p",)
