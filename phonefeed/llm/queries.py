@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonefeed.llm import decontaminate, html_text, language, packing, quality, simhash, toxicity, urls
+from phonefeed.llm import (
+    alignment,
+    decontaminate,
+    html_text,
+    importance,
+    language,
+    packing,
+    quality,
+    simhash,
+    substrings,
+    toxicity,
+    urls,
+)
 from phonefeed.llm import token_files as token_store
 from phonefeed.session import run_dir
 from phonefeed.sources.tables import read_table
@@ -84,3 +96,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     found = html_text.extract_text(pages, html_text.fit_pages(pages))
     return found.select("row.page_id", "row.url", "text", "n_chars")
+
+
+def passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the words left after passages of earlier documents are removed."""
+    found = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its alignment between the byte-level and the piece tokenizer."""
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"))
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts and its rank in the drawn tenth."""
+    drawn = importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
