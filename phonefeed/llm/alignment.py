@@ -9,141 +9,155 @@ The common ends are found by a galloping intersection: every end of the shorter
 for in the longer one with doubling steps from the last hit, then by binary search. The hit
 positions of neighbouring ends bound the tokens that overlap.
 
-Neither tokenizer joins text across a single space between two words, so words are aligned one
-by one and remembered. Corpus-wide counts are looked up per block of texts: a block lists its
-distinct pairs once, which keeps shuffles far below one row per link.
+Corpus-wide counts are looked up per block of texts: a block lists its distinct pairs once,
+which keeps shuffles far below one row per link.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
-from array import array
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
+from tokenizers import Tokenizer
 
 from phonefeed.llm.storage import Workspace
-from phonefeed.llm.tokens import ID_TYPE, SINGLE_SPACE, byte_letters, encoder, tokenizer_path
+from phonefeed.llm.tokens import SETTLED_CLASSES, SPLIT_PATTERN, byte_letters, tokenizer_path
 
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
-# Words whose alignment a Python worker remembers; a full store is emptied. Longer ones rarely repeat.
-REMEMBERED = 600_000
-REMEMBERED_LENGTH = 60
+# From here on, Unicode versions may differ in what is a letter (Latin, Greek and Cyrillic are settled).
+UNSETTLED = re.compile(f"[{SETTLED_CLASSES}-\U0010ffff]")
 # Texts of about so many characters share one list of distinct pairs.
 BLOCK_CHARS = 8_000_000
 ID_BITS = 32
 
 
-def gallop(values: list[int], wanted: int, start: int) -> int:
-    """Index of the first of the ascending ``values`` from ``start`` on that reaches ``wanted``."""
-    low, step, size = start, 1, len(values)
-    while low + step < size and values[low + step] < wanted:
-        low += step
-        step *= 2
-    return bisect_left(values, wanted, low, min(size, low + step + 1))
+def gallop(short: list[int], long: list[int]) -> list[int]:
+    """For every end in ``short``, the index of the first end in ``long`` that reaches it.
 
+    Both lists ascend and end alike.
+    """
+    found, at, size = [], 0, len(long)
+    for end in short:
+        if long[at] < end:
+            at += 1
+            if long[at] < end:
+                step = 1
+                while at + step < size and long[at + step] < end:
+                    at += step
+                    step *= 2
+                at = bisect_left(long, end, at + 1, min(size, at + step + 1))
+        found.append(at)
+    return found
 
-def intersect_ends(short: list[int], long: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Common ends of two ascending lists with the same last end, the shorter one first.
 
-    Returns the index pairs after each common end, and for every token of the shorter list
-    the range of tokens of the longer one that overlap it.
+def match_tokens(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Match two token sequences over the same bytes, given by their ends, the shorter one first.
+
+    Returns whether a token of each side ends a group, and for every token of the shorter side
+    the first and last token of the longer one that overlap it.
     """
-    common, overlaps, at = [], [], 0
-    for index, end in enumerate(short, start=1):
-        found = gallop(long, end, at)
-        overlaps.append((at, found + 1))
-        at = found
-        if long[found] == end:
-            at += 1
-            common.append((index, at))
-    return common, overlaps
+    last = np.array(gallop(short.tolist(), long.tolist()), dtype=np.int64)
+    common = long[last] == short
+    first = np.concatenate([[0], (last + common)[:-1]])
+    ends = np.zeros(len(long), dtype=bool)
+    ends[last[common]] = True
+    return common, ends, first, last
 
 
-# An aligned text: token counts of both sides, groups written as ``a1,a2|b1;a3|b2,b3``, and the
-# linked pairs as 64-bit integers with the first side's id in the upper half.
-Aligned = tuple[int, int, str, bytes]
+def byte_level_encoding(tokenizer: Tokenizer) -> tuple[tiktoken.Encoding, dict[int, bytes]]:
+    """The fast encoder for a byte-level tokenizer whose ids ascend in merge order, and its tokens' bytes."""
+    letters = {letter: byte for byte, letter in enumerate(byte_letters())}
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+    merged = [vocabulary["".join(pair)] for pair in json.loads(tokenizer.to_str())["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokenizer's ids do not follow its merges")
+    tokens = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
+    encoding = tiktoken.Encoding("merges", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens, special_tokens={})
+    return encoding, {i: token for token, i in tokens.items()}
 
 
-class PieceAligner(dict):
-    """Aligned forms of words with the space before them; None where the bytes do not match."""
+class Aligned(NamedTuple):
+    """One aligned text: token counts, groups written as ``a1,a2|b1;a3|b2,b3``, and linked id pairs."""
+
+    n_a: int = 0
+    n_b: int = 0
+    n_groups: int = 0
+    groups: str = ""
+    pairs: np.ndarray = np.zeros(0, dtype=np.int64)
+
+
+class Aligner:
+    """Aligns texts between a byte-level tokenizer and a piece model."""
 
     def __init__(self, path_a: str, path_b: str):
-        super().__init__()
-        self.a = encoder(path_a)
+        self.exact = Tokenizer.from_file(path_a)
+        self.exact.encode_special_tokens = True  # their strings are ordinary text here
+        self.fast, self.a_bytes = byte_level_encoding(self.exact)
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
-        letters = {letter: byte for byte, letter in enumerate(byte_letters())}
-        names = {i: token for token, i in self.a.tokenizer.get_vocab().items()}
-        self.a_bytes = {i: bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode() for i, token in names.items()}
-        self.b_bytes = [self._piece_bytes(i) for i in range(self.b.vocab_size())]
-        self.digits = [str(i) for i in range(max(len(self.b_bytes), 1 + max(names)))]
+        self.b_bytes = dict(enumerate(map(self._piece_bytes, range(self.b.vocab_size()))))
+        size = max(*self.a_bytes, *self.b_bytes) + 1
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(size)]
+        self.marks = np.arange(3) * size
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
 
-    def align(self, text: str, b: list[int]) -> Aligned | None:
-        """A space and ``text``, which the second tokenizer cuts into ``b``, cut by the first and aligned."""
-        a = np.frombuffer(self.a.pieces.encode(" " + text), dtype=ID_TYPE).tolist()
+    def align(self, text: str) -> Aligned:
+        """Align a text with a space before it, which the piece model adds by itself.
+
+        Without tokens if the text is empty or a tokenizer does not give back its bytes.
+        """
+        spaced = " " + text
+        # Unicode versions may class other letters differently, so the tokenizer splits those itself.
+        odd = UNSETTLED.search(text)
+        a = self.exact.encode(spaced, add_special_tokens=False).ids if odd else self.fast.encode_ordinary(spaced)
+        b = self.b.encode(text)
         a_tokens, b_tokens = list(map(self.a_bytes.__getitem__, a)), list(map(self.b_bytes.__getitem__, b))
-        if not b or not b"".join(a_tokens) == b"".join(b_tokens) == b" " + text.encode():
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
-        if len(a) > len(b):
-            common, overlaps = intersect_ends(b_ends, a_ends)
-            pairs = [other << ID_BITS | one for one, (low, high) in zip(b, overlaps) for other in a[low:high]]
-            common = [(j, i) for i, j in common]
+        if not b or not b"".join(a_tokens) == b"".join(b_tokens) == spaced.encode():
+            return Aligned()
+        a_ends, b_ends = [np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens))) for tokens in (a_tokens, b_tokens)]
+        a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+        if len(a) <= len(b):
+            ends_a, ends_b, first, last = match_tokens(a_ends, b_ends)
         else:
-            common, overlaps = intersect_ends(a_ends, b_ends)
-            pairs = [one << ID_BITS | other for one, (low, high) in zip(a, overlaps) for other in b[low:high]]
-        a_digits, b_digits = list(map(self.digits.__getitem__, a)), list(map(self.digits.__getitem__, b))
-        groups, i, j = [], 0, 0
-        for to_a, to_b in common:
-            groups.append(",".join(a_digits[i:to_a]) + "|" + ",".join(b_digits[j:to_b]))
-            i, j = to_a, to_b
-        return len(a), len(b), ";".join(groups), array("q", pairs).tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Align and remember words that are not known yet."""
-        if len(self) > REMEMBERED:
-            self.clear()
-            self.a.pieces.forget()
-        new = [word for word in words if word not in self]
-        for word, ids in zip(new, self.b.encode(new, num_threads=1)):
-            self[word] = self.align(word, ids)
-
-    def text(self, text: str) -> list[Aligned]:
-        """Aligned parts of a text, in order; empty if the tokenizers do not give back its bytes."""
-        if not text:
-            return []
-        words = SINGLE_SPACE.split(text)
-        long = [word for word in words if len(word) > REMEMBERED_LENGTH]
-        self.learn(set(words))
-        parts = list(map(self.__getitem__, words))
-        for word in long:
-            self.pop(word, None)
-        if None in parts:  # judge the text as a whole
-            whole = self.align(text, self.b.encode(text))
-            return [whole] if whole else []
-        return parts
+            ends_b, ends_a, first, last = match_tokens(b_ends, a_ends)
+        sizes = last - first + 1
+        one = np.repeat(np.arange(len(sizes)), sizes)
+        other = np.arange(len(one)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        pairs = a[one] << ID_BITS | b[other] if len(a) <= len(b) else a[other] << ID_BITS | b[one]
+        return Aligned(len(a), len(b), int(ends_a.sum()), self.write(a, b, ends_a, ends_b), pairs)
+
+    def write(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> str:
+        """All groups in order: each token takes its place behind the tokens of earlier groups."""
+        group_a, group_b = np.cumsum(ends_a) - ends_a, np.cumsum(ends_b) - ends_b
+        until_a, until_b = np.flatnonzero(ends_a) + 1, np.concatenate([[0], np.flatnonzero(ends_b) + 1])
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[np.arange(len(a)) + until_b[group_a]] = a + self.marks[np.where(ends_a, 1, 0)]
+        order[np.arange(len(b)) + until_a[group_b]] = b + self.marks[np.where(ends_b, 2, 0)]
+        return "".join(map(self.written.__getitem__, order.tolist()))[:-1]
 
 
 @functools.cache
-def aligner(path_a: str, path_b: str) -> PieceAligner:
+def aligner(path_a: str, path_b: str) -> Aligner:
     """The worker's aligner for two tokenizer files."""
-    return PieceAligner(path_a, path_b)
+    return Aligner(path_a, path_b)
 
 
 def piece_model_path(path: str | None = None) -> str:
@@ -181,11 +195,10 @@ def align_texts(docs: DataFrame, path_a: str, path_b: str, id_column: str, text_
             for start, stop in _blocks(texts):
                 figures, links = [], []
                 for text in texts[start:stop]:
-                    n_a, n_b, groups, pairs = zip(*known.text(text) or [(0, 0, "", b"")])
-                    written = ";".join(groups)
-                    links.append(np.frombuffer(b"".join(pairs), dtype=np.int64))
-                    digest = hashlib.sha256(written.encode()).hexdigest() if written else ""
-                    figures.append((sum(n_a), sum(n_b), written.count(";") + bool(written), len(links[-1]), digest))
+                    n_a, n_b, n_groups, groups, pairs = known.align(text)
+                    digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                    figures.append((n_a, n_b, n_groups, len(pairs), digest))
+                    links.append(pairs)
                 positions, pairs = pd.factorize(np.concatenate(links))
                 counts = np.bincount(positions, minlength=len(pairs))
                 ends = np.cumsum([len(x) for x in links])[:-1]

@@ -5,12 +5,13 @@ import os
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from phonefeed.llm.alignment import FIGURES, align_tokenizers, intersect_ends, piece_model_path
+from phonefeed.llm.alignment import FIGURES, align_tokenizers, match_tokens, piece_model_path
 from phonefeed.llm.tokens import byte_letters
 from phonefeed.sources.tables import read_table
 
@@ -72,9 +73,9 @@ def test_alignment_equals_comparing_all_byte_ranges(spark, odd_dir):
 
 @given(st.sets(st.integers(1, 300), max_size=80), st.sets(st.integers(1, 300), max_size=80))
 def test_galloping_finds_common_ends_and_overlaps(short, long):
-    short, long = sorted(short | {301}), sorted(long | {301})
-    common, overlaps = intersect_ends(short, long)
-    assert common == [(short.index(e) + 1, long.index(e) + 1) for e in sorted({*short} & {*long})]
+    short, long = sorted((sorted(short | {301}), sorted(long | {301})), key=len)
+    common, ends, first, last = match_tokens(np.array(short), np.array(long))
+    assert common.tolist() == [e in long for e in short] and ends.tolist() == [e in short for e in long]
     spans = list(zip([0, *long], long))
-    for start, end, (low, high) in zip([0, *short], short, overlaps):
-        assert spans[low:high] == [s for s in spans if s[0] < end and start < s[1]]
+    for start, end, low, high in zip([0, *short], short, first, last):
+        assert spans[low : high + 1] == [s for s in spans if s[0] < end and start < s[1]]
