@@ -20,11 +20,14 @@ from phonefeed.operators import (
     enrich,
     history,
     models,
+    offers,
     quality,
     ranking,
+    replay,
     report,
     sketches,
     summaries,
+    value,
 )
 from phonefeed.plans import refresh as refresh_plan
 from phonefeed.session import run_dir, store_once
@@ -367,3 +370,31 @@ def listing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{data_dir.rstrip('/')}/{tables.BRAND_SPECS}.parquet",
         run_dir(spark, "refresh"),
     )
+
+
+def best_value_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of the newest snapshot that no other beats on price, memory and storage together."""
+    newest = refresh_plan.newest_snapshot(tables.listing_rows(spark, data_dir))
+    return value.best_value(store_once(value.with_sizes(cleaning.clean_listings(newest)), "sized-listings"))
+
+
+def published_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the refresh would have published after every arrival."""
+    return replay.published_history(tables.listing_rows(spark, data_dir), tables.brand_specs(spark, data_dir))
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market's price level from snapshot to snapshot."""
+    return history.price_index(staging_rows(spark, data_dir))
+
+
+def retailer_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far retailers' prices for the same listing lie apart, per snapshot."""
+    return offers.retailer_price_gap(tables.retailer_offers(spark, data_dir))
+
+
+def rebuild_brand_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the brand lookup, then replace it by one that recommends the cheapest retailers."""
+    store = TableStore(spark, run_dir(spark, "brand-lookup"))
+    store.write(tables.brand_specs(spark, data_dir), refresh_plan.LOOKUP)
+    return refresh_plan.rebuild_lookup(tables.retailer_offers(spark, data_dir), store)

@@ -84,6 +84,31 @@ def listing_history(staging: DataFrame, keys: list[str] = LISTING_KEY) -> DataFr
     )
 
 
+def price_index(staging: DataFrame, keys: list[str] = LISTING_KEY) -> DataFrame:
+    """Chained price index per snapshot, from listings priced above 0 in it and the one before.
+
+    ``link`` is the geometric mean of the matched listings' price ratios, each weighing once;
+    ``price_index`` starts at 100 and is multiplied by each link, and stays where none match.
+    Ratios are summed per pair of dates first, so the chain itself runs over one row per date.
+    """
+    per_date = lowest_price_per_snapshot(staging.where(F.col(PRICE) > 0), keys)
+    history = Window.partitionBy(*keys).orderBy("snapshot_date")
+    ratio = F.log(F.col("p") / F.lag("p").over(history))
+    steps = per_date.select("snapshot_date", F.lag("snapshot_date").over(history).alias("since"), ratio.alias("ratio"))
+    pairs = steps.groupBy("snapshot_date", "since").agg(F.count("ratio").alias("n"), F.avg("ratio").alias("ratio"))
+    dates = pairs.groupBy("snapshot_date").agg(F.collect_list(F.struct("since", "n", "ratio")).alias("steps"))
+    in_order = Window.orderBy("snapshot_date")
+    before = dates.withColumn("before", F.lag("snapshot_date").over(in_order))
+    matched = before.withColumn("step", F.get(F.filter("steps", lambda step: step["since"] == F.col("before")), F.lit(0)))
+    chained = F.sum(F.coalesce("step.ratio", F.lit(0.0))).over(in_order)
+    return matched.select(
+        "snapshot_date",
+        F.coalesce("step.n", F.lit(0)).cast("long").alias("matched_listings"),
+        F.exp("step.ratio").alias("link"),
+        (100 * F.exp(chained)).alias("price_index"),
+    )
+
+
 CURRENT_STATE_COLUMNS = LISTING_KEY + ["first_seen", "last_seen", "Selling_Price", "Original_Price"]
 
 
@@ -174,3 +199,11 @@ LISTING_UPSERT_SQL = with_staging(
     seen=f"SELECT *, min(snapshot_date) OVER k AS first_seen, max(snapshot_date) OVER k AS last_seen FROM per_date "
     f"WINDOW k AS (PARTITION BY {_KEY})",
 )
+PRICE_INDEX_SQL = with_staging(
+    "SELECT d.snapshot_date, CAST(coalesce(l.n, 0) AS BIGINT) AS matched_listings, exp(l.r) AS link, "
+    "100 * exp(sum(coalesce(l.r, 0)) OVER (ORDER BY d.snapshot_date)) AS price_index FROM dates d LEFT JOIN links l USING (snapshot_date)",
+    per_date=_PER_DATE.replace("IS NOT NULL", "> 0"),
+    dates="SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS before FROM (SELECT DISTINCT snapshot_date FROM per_date)",
+    links="SELECT d.snapshot_date, count(*) AS n, avg(ln(a.p / b.p)) AS r FROM dates d JOIN per_date a ON a.snapshot_date = d.snapshot_date "
+    "JOIN per_date b ON b.snapshot_date = d.before AND " + " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in LISTING_KEY) + " GROUP BY 1",
+)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phonefeed.operators import cleaning, enrich, history, quality, report
+from phonefeed.operators import offers as offer_reports
 from phonefeed.operators.ranking import price_order
 from phonefeed.sources import csv as csv_source
 from phonefeed.operators.cleaning import with_staging
@@ -61,6 +62,12 @@ def load_lookup(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
     return store.read(LOOKUP)
 
 
+def rebuild_lookup(offers: DataFrame, store: TableStore) -> DataFrame:
+    """Replace the stored brand lookup by one whose retailers are the cheapest in real offers."""
+    store.write(offer_reports.recommend_retailers(store.read(LOOKUP), offers), LOOKUP)
+    return store.read(LOOKUP)
+
+
 def clean(landing: DataFrame, store: TableStore) -> DataFrame:
     """Write the staging table (sorted by descending price) from landed lines."""
     staging = cleaning.clean_listings(cleaning.line_salt(landing), keep=(cleaning.SALT,))

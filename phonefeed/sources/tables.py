@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 LISTING_ROWS = "listing_rows"
 UPLOAD_EVENTS = "upload_events"
 BRAND_SPECS = "brand_specs"
+RETAILER_OFFERS = "retailer_offers"
 
 # Columns of the landed listing lines, in table order.
 LANDING_COLUMNS = [
@@ -53,3 +54,7 @@ def upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, BRAND_SPECS)
+
+
+def retailer_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RETAILER_OFFERS)

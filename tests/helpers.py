@@ -35,7 +35,7 @@ def rows_of(records) -> Counter:
 def duck(data_dir: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("listing_rows", "brand_specs", "upload_events"):
+    for name in ("listing_rows", "brand_specs", "upload_events", "retailer_offers"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     rel = con.sql(sql)
     return rel.columns, rel.fetchall()
