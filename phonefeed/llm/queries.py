@@ -85,8 +85,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its toxicity score, learned from labels that are not held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    model = toxicity.fit_toxicity(toxicity.labelled_texts(docs, labels))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("row.doc_id", held_out("row.doc_id").alias("held_out"), "score", "predicted")
 

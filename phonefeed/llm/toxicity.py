@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phonefeed.llm.storage import Workspace
+
 TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)*|[.!?;:\n]")
 CLAUSE_ENDS = frozenset(".!?;:\n")
 
@@ -73,11 +75,15 @@ def _near(cue: int, affected: int, span: int, factor: float, otherwise: float =
     return Transducer(moves)
 
 
+# An insult counts less unless it is aimed at someone, and a threat needs someone it is aimed at
+# (it is weighed at that word). Negation and reported speech weaken both.
 GRAMMAR = (
-    _near(TARGET, INSULT, 4, 1.25)
-    .compose(_near(NEGATION, INSULT, 2, 0.5))
-    .compose(_near(REPORT, INSULT, 6, 0.6))
+    _near(TARGET, INSULT, 4, 1.25, otherwise=0.75)
     .compose(_near(THREAT, TARGET, 3, 1.0, otherwise=0.0))
+    .compose(_near(NEGATION, INSULT, 5, 0.5))
+    .compose(_near(NEGATION, TARGET, 4, 0.3))
+    .compose(_near(REPORT, INSULT, 6, 0.6))
+    .compose(_near(REPORT, TARGET, 6, 0.6))
 )
 
 
@@ -167,6 +173,16 @@ def _evidence_terms(table: pd.DataFrame, toxic: str, n: str) -> dict[str, float]
     return {t: -np.log1p(-s) for t, s in zip(rows["term"], share) if s >= MIN_SHARE}
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> DataFrame:
+    """Texts and labels of ``MAX_LABELLED`` labelled documents chosen by a hash of their id, stored.
+
+    Labels are chosen before any text is read, so only the chosen texts move.
+    """
+    chosen = labels.select(id_column, label_column).dropna().orderBy(F.xxhash64(id_column), id_column).limit(MAX_LABELLED)
+    found = docs.select(id_column, text_column).join(F.broadcast(chosen), id_column)  # bounded by the limit above
+    return Workspace(docs.sparkSession, "toxicity").store(found.select(text_column, label_column), "labelled")
+
+
 def fit_toxicity(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
     """Fit lexicon and curve on texts labelled 1 (toxic) or 0; rows with a NULL are ignored.
 

@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 
-from phonefeed.llm import decontaminate, language, quality, toxicity, urls
+from pyspark.sql import functions as F
+
+from phonefeed.llm import decontaminate, language, quality, queries, toxicity, urls
 
 GOOD = " ".join(f"word{i} and" for i in range(40))
 
@@ -96,11 +98,30 @@ def test_toxicity_weighs_insults_by_their_clause(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
     plain, negated, clean = (model.evidence(t)[0] for t in ("you blorg", "not blorg", "you friend"))
     assert plain > negated > clean == 0
+    # Made-up sentences in rising order of weight.
+    weights = {t: model.evidence(t)[0] for t in ("no one here is a blorg", "a blorg today", "you are a blorg")}
+    assert sorted(weights, key=weights.get) == list(weights)
+    threat = model.evidence("i will hurt you")[0]
+    assert threat > model.evidence("he said he would hurt you")[0] > 0 and threat > model.evidence("i will never hurt you")[0] > 0
     docs = spark.createDataFrame([(1, "what a blorg you are"), (2, "a good day"), (3, None), (4, "")], "doc_id long, text string")
     got = {r["row"]["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(docs, model).collect()}
     assert got == {1: 1, 2: 0, 3: 0, 4: 0}
 
 
+def test_labels_choose_texts_and_held_out_ones_change_nothing(spark, tmp_path):
+    # Made-up texts; "blorg" plays the insult. Held-out labels are turned around in the second run.
+    texts = [(i, f"you are a {'blorg' if i % 3 == 0 else 'friend'} number{i}") for i in range(300)] + [(300, None)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/a/documents.parquet")
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/b/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(0, 301, 2)] + [(1, None)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/a/labels.parquet")
+    turned = F.when(queries.held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels.withColumn("toxic", turned).write.parquet(f"{tmp_path}/b/labels.parquet")
+    first, second = (sorted(map(tuple, queries.toxicity_scores(spark, f"{tmp_path}/{d}").collect())) for d in "ab")
+    assert first == second and len(first) == 301
+    assert all(predicted == (i % 3 == 0 and i < 300) for i, _, _, predicted in first)
+
+
 def test_url_rules_and_aliases(spark):
     canonical = '<head><link rel="canonical" href="https://bad.net/x"></head>'
     rows = [
