@@ -3,9 +3,13 @@
 import datetime as dt
 import os
 
-from files_for_tests import write_snapshot_file
+import pytest
+
+from files_for_tests import HEADER, write_snapshot_file
 from phonefeed.plans import refresh
-from phonefeed.sources import TableStore, read_brand_specs_file, read_listing_csv
+from phonefeed.sources import TableStore, read_brand_specs_file, read_listing_csv, read_listing_csv_typed
+from phonefeed.sources.csv import infer_types
+from phonefeed.streaming.files import stream_land_files
 
 LONG = "Zentro Z5 " + "very long listing title " * 800
 
@@ -56,3 +60,43 @@ def test_lookup_file_keeps_values(spark, work_dir):
     specs = read_brand_specs_file(spark, path)
     assert specs.columns == ["Brand1", "Best_Place_to_Buy", "OS_Type"]
     assert sorted(map(tuple, specs.collect())) == [("NOCTIQ", "cartway", "Orbit OS"), ("Noctiq", "CartWay ", None)]
+
+
+def test_columns_follow_each_file_s_own_header(spark, work_dir):
+    root = os.path.join(work_dir, "landing")
+    plain = write_snapshot_file(root, "2026-06-01", "a.csv", [("Zentro", "Z5", "Red", "4 GB", "64 GB", "4.5", "100", "120")] * 2)
+    folder = os.path.join(root, "mobiles", "snapshot_date=2026-06-08")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as out:
+        out.write('Selling_Price,"Model",Brand,Memory,Storage,Color\n90,"two\nlines",Kaviq,4 GB,64 GB,""\n')
+    with open(os.path.join(folder, "header-only.csv"), "w", encoding="utf-8") as out:
+        out.write("Model,Brand\n")
+    open(os.path.join(folder, "empty.csv"), "w").close()
+    expected = [
+        (plain, dt.date(2026, 6, 1), "Zentro", "Z5", "Red", "4 GB", "64 GB", "4.5", "100", "120"),
+        (plain, dt.date(2026, 6, 1), "Zentro", "Z5", "Red", "4 GB", "64 GB", "4.5", "100", "120"),
+        ("mobiles/snapshot_date=2026-06-08/b.csv", dt.date(2026, 6, 8), "Kaviq", "two\nlines", "", "4 GB", "64 GB", None, "90", None),
+    ]
+    streamed = stream_land_files(spark, root, os.path.join(work_dir, "table"), os.path.join(work_dir, "checkpoint"))
+    for landed in (read_listing_csv(spark, root), streamed):
+        assert landed.columns == ["source_file", "snapshot_date", *HEADER]
+        assert sorted(map(tuple, landed.collect()), key=repr) == sorted(expected, key=repr)
+    typed = read_listing_csv_typed(spark, root).where("Brand = 'Kaviq'").first()
+    assert (typed["Selling_Price"], typed["Rating"], typed["Original_Price"], typed["Model"]) == (90, None, None, "two\nlines")
+
+
+def test_types_fit_every_value(spark):
+    values = {"a": ["1", "-2", None], "b": ["1", "3000000000", "2"], "c": ["1", "2.5", "1e3"], "d": ["2026-06-01", None, None],
+              "e": ["2026-06-01 10:00:00", None, None], "f": ["True", "false", None], "g": [" 1", "2", "3"], "h": ["1", "", "2"], "i": [None] * 3}
+    rows = spark.createDataFrame(list(zip(*values.values())), ", ".join(f"{c} string" for c in values))
+    kinds = ["int", "bigint", "double", "date", "timestamp", "boolean", "string", "string", "string"]
+    assert [kind for _, kind in infer_types(rows, rows.columns).dtypes] == kinds
+
+
+def test_unknown_columns_fail_instead_of_being_dropped(spark, work_dir):
+    root = os.path.join(work_dir, "landing")
+    write_snapshot_file(root, "2026-06-01", "a.csv", ODD_ROWS[:1])
+    with open(os.path.join(root, "mobiles", "snapshot_date=2026-06-01", "b.csv"), "w", encoding="utf-8") as out:
+        out.write("Brand,Colour\nZentro,Red\n")
+    with pytest.raises(Exception, match="unknown columns"):
+        stream_land_files(spark, root, os.path.join(work_dir, "table"), os.path.join(work_dir, "checkpoint"))
