@@ -48,8 +48,8 @@ def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published above-mean listings (lazy)."""
-    return report.premium_report(enriched_rows(spark, data_dir))
+    """Published above-mean listings; the enriched rows are stored, as their mean reads them too."""
+    return report.premium_report(store_once(enriched_rows(spark, data_dir), "enriched"))
 
 
 def premium_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,3 +398,33 @@ def rebuild_brand_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, run_dir(spark, "brand-lookup"))
     store.write(tables.brand_specs(spark, data_dir), refresh_plan.LOOKUP)
     return refresh_plan.rebuild_lookup(tables.retailer_offers(spark, data_dir), store)
+
+
+def offer_at_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing with the newest retailer offer known at its snapshot date."""
+    return offers.offer_at_listing(store_once(staging_rows(spark, data_dir), "staging"), tables.retailer_offers(spark, data_dir))
+
+
+def real_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertised discounts next to the drop from the lowest price of the last 30 days."""
+    return history.real_discounts(staging_rows(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the summary table behind the dashboard: figures for every combination of its filters."""
+    return refresh_plan.store_dashboard_cube(enriched_rows(spark, data_dir), TableStore(spark, run_dir(spark, "cube")))
+
+
+def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every snapshot's delivery and publish the newest complete one."""
+    store = TableStore(spark, run_dir(spark, "gated"))
+    return refresh_plan.gated_refresh(tables.listing_rows(spark, data_dir), tables.brand_specs(spark, data_dir), store)
+
+
+def withdraw_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the newest snapshot, then take back its file that landed last."""
+    store = TableStore(spark, run_dir(spark, "withdrawal"))
+    landing, specs = tables.listing_rows(spark, data_dir), tables.brand_specs(spark, data_dir)
+    published = refresh_plan.listing_refresh(landing, specs, store)
+    last = store.read_released(refresh_plan.LANDING).orderBy(F.desc("landed_at"), F.desc("source_file")).first()
+    return published if last is None else refresh_plan.withdraw_file(landing, specs, store, last["source_file"])

@@ -8,7 +8,7 @@ many listing rows a key has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonefeed.operators.cleaning import with_staging
@@ -109,6 +109,33 @@ def price_index(staging: DataFrame, keys: list[str] = LISTING_KEY) -> DataFrame:
     )
 
 
+def real_discounts(staging: DataFrame, keys: list[str] = LISTING_KEY, days: int = 30) -> DataFrame:
+    """Advertised discounts compared with the listing's lowest price of the ``days`` before.
+
+    One row per key and snapshot whose list price is above its price. ``real_discount`` is
+    negative where the price rose, and NULL where the listing had no earlier price.
+    """
+    per_date = staging.where(F.col(PRICE) > 0).groupBy(*keys, "snapshot_date").agg(
+        F.min(PRICE).alias("price"), F.min("Original_Price").alias("list_price")
+    )
+    day = F.datediff("snapshot_date", F.lit("1970-01-01").cast("date"))
+    prior = F.min("price").over(Window.partitionBy(*keys).orderBy(day).rangeBetween(-days, -1))
+    discounted = per_date.withColumn("prior_price", prior).where("list_price > price")
+
+    def discount(reference: str) -> Column:
+        return (F.col(reference).cast("double") - F.col("price")) / F.col(reference)
+
+    return discounted.select(
+        *keys,
+        "snapshot_date",
+        "price",
+        "list_price",
+        discount("list_price").alias("advertised_discount"),
+        "prior_price",
+        discount("prior_price").alias("real_discount"),
+    )
+
+
 CURRENT_STATE_COLUMNS = LISTING_KEY + ["first_seen", "last_seen", "Selling_Price", "Original_Price"]
 
 
@@ -207,3 +234,11 @@ PRICE_INDEX_SQL = with_staging(
     links="SELECT d.snapshot_date, count(*) AS n, avg(ln(a.p / b.p)) AS r FROM dates d JOIN per_date a ON a.snapshot_date = d.snapshot_date "
     "JOIN per_date b ON b.snapshot_date = d.before AND " + " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in LISTING_KEY) + " GROUP BY 1",
 )
+REAL_DISCOUNTS_SQL = with_staging(
+    f"SELECT {_KEY}, snapshot_date, price, list_price, (list_price - price) / list_price AS advertised_discount, prior_price, "
+    "(prior_price - price) / prior_price AS real_discount FROM w WHERE list_price > price",
+    per_date=f"SELECT {_KEY}, snapshot_date, min(Selling_Price) AS price, min(Original_Price) AS list_price FROM staging "
+    "WHERE Selling_Price > 0 GROUP BY ALL",
+    w=f"SELECT *, min(price) OVER (PARTITION BY {_KEY} ORDER BY snapshot_date "
+    "RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS prior_price FROM per_date",
+)

@@ -68,6 +68,27 @@ def recommend_retailers(specs: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def offer_at_listing(staging: DataFrame, offers: DataFrame) -> DataFrame:
+    """Every staging row with the cheapest offer of the newest date not after its snapshot.
+
+    Adds offer_date, offer_price and retailer_key, NULL without an offer; a key with a NULL
+    matches nothing. Dates are matched once per listing key and snapshot, in one sort per key,
+    and the result is joined back to the rows, so repeated rows do not lengthen a sort.
+    ``staging`` is read twice, so it should be a stored table.
+    """
+    when = "snapshot_date"
+    cheapest = F.min(F.struct("price", "retailer_key")).alias("best")
+    best = retailer_prices(offers).dropna(subset=LISTING_KEY).groupBy(*LISTING_KEY, when).agg(cheapest)
+    offer = F.struct(F.col(when).alias("offer_date"), F.col("best.price").alias("offer_price"), "best.retailer_key").alias("offer")
+    offered = best.select(*LISTING_KEY, when, offer)
+    asked = staging.select(*LISTING_KEY, when).dropna().distinct()
+    timeline = offered.unionByName(asked.withColumn("offer", F.lit(None).cast(offered.schema["offer"].dataType)))
+    until = Window.partitionBy(*LISTING_KEY).orderBy(when)  # rows of one date see each other
+    known = timeline.select(*LISTING_KEY, when, F.col("offer").isNull().alias("asked"), F.last("offer", ignorenulls=True).over(until).alias("offer"))
+    found = known.where("asked AND offer IS NOT NULL").drop("asked")
+    return staging.join(found, [*LISTING_KEY, when], "left").select(*cleaning.STAGING_COLUMNS, "offer.*")
+
+
 # Reference SQL (DuckDB) for the offer reports, over retailer_offers and brand_specs.
 _KEY = ", ".join(LISTING_KEY)
 _RETAILER_PRICES = f"""
@@ -92,3 +113,9 @@ SELECT s.Brand, coalesce(b.retailer_key, s.Best_Place_to_Buy) AS Best_Place_to_B
        CAST(coalesce(b.wins, 0) AS BIGINT) AS wins
 FROM brand_specs s LEFT JOIN best b ON s.Brand = b.Brand AND b.place = 1
 """
+OFFER_AT_LISTING_SQL = cleaning.with_staging(
+    "SELECT s.*, o.snapshot_date AS offer_date, o.price AS offer_price, o.retailer_key FROM (SELECT *, row_number() OVER () AS i FROM staging) s "
+    "LEFT JOIN prices o ON o.snapshot_date <= s.snapshot_date AND " + " AND ".join(f"o.{k} = s.{k}" for k in LISTING_KEY)
+    + " QUALIFY row_number() OVER (PARTITION BY s.i ORDER BY o.snapshot_date DESC NULLS LAST, o.price, o.retailer_key) = 1",
+    prices=_RETAILER_PRICES,
+).replace("SELECT s.*,", "SELECT s.* EXCLUDE (i),")

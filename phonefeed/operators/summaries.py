@@ -109,6 +109,33 @@ def snapshot_quality_trend(staging: DataFrame) -> DataFrame:
         ],
     )
 
+CUBE_FILTERS = ["snapshot_date", "OS_Type", "Best_Place_to_Buy", "Storage"]
+
+
+def dashboard_cube(enriched: DataFrame, filters: list[str] = CUBE_FILTERS) -> DataFrame:
+    """Figures for every combination of values of every subset of ``filters``, totals included.
+
+    ``filtered_by`` names the subset, as columns outside it are NULL and NULL is also a value.
+    Rows are counted per phone model first, and each subset once more per model, so that
+    distinct models are counted without gathering them, also for the grand total.
+    """
+    price, model = F.col("Selling_Price"), ["Brand", "Model"]
+    figures = [F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("total").alias("total"), F.max("highest").alias("highest")]
+    per_model = enriched.groupBy(*filters, *model).agg(
+        F.count(F.lit(1)).alias("n"), F.count(price).alias("priced"), F.sum(price.cast("long")).alias("total"), F.max(price).alias("highest")
+    )
+    subsets = [[c for i, c in enumerate(filters) if chosen >> i & 1] for chosen in range(1 << len(filters))]
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in filters]).alias("filtered_by")
+    sets = [[F.col(c) for c in [*subset, *model]] for subset in subsets]
+    cube = per_model.groupingSets(sets, *filters, *model).agg(named, *figures)
+    return cube.groupBy("filtered_by", *filters).agg(
+        F.sum("n").alias("listing_count"),
+        F.count(F.lit(1)).alias("model_count"),
+        F.when(F.sum("priced") > 0, F.sum("total").cast("double") / F.sum("priced")).alias("mean_price"),
+        F.max("highest").alias("max_price"),
+    )
+
+
 # Reference SQL (DuckDB) for the summaries above, over listing_rows.
 _RATING_SPACE = "[ \t\n\x0b\f\r\u00a0]"
 _PEERS = "p.Brand IS NOT DISTINCT FROM g.Brand AND p.Model IS NOT DISTINCT FROM g.Model AND p.Storage IS NOT DISTINCT FROM g.Storage"
@@ -156,3 +183,10 @@ SNAPSHOT_QUALITY_TREND_SQL = with_staging(
     + " FROM distinct_rows GROUP BY snapshot_date",
     distinct_rows="SELECT *, count(*) AS c FROM staging GROUP BY ALL",
 )
+DASHBOARD_CUBE_SQL = with_staging(
+    "SELECT concat_ws(',', "
+    + ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in CUBE_FILTERS)
+    + f") AS filtered_by, {', '.join(CUBE_FILTERS)}, CAST(count(*) AS BIGINT) AS listing_count, "
+    "CAST(count(DISTINCT (Brand, Model)) AS BIGINT) AS model_count, avg(Selling_Price) AS mean_price, max(Selling_Price) AS max_price "
+    f"FROM enriched GROUP BY CUBE ({', '.join(CUBE_FILTERS)}) HAVING count(*) > 0"
+)

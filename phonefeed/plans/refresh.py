@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phonefeed.operators import cleaning, enrich, history, quality, report
+from phonefeed.operators import cleaning, enrich, history, quality, report, summaries
 from phonefeed.operators import offers as offer_reports
 from phonefeed.operators.ranking import price_order
 from phonefeed.sources import csv as csv_source
 from phonefeed.operators.cleaning import with_staging
+from phonefeed.session import store_once
 from phonefeed.sources.store import TableStore, path_exists
 
 LANDING = "landing"
@@ -28,6 +29,11 @@ QUARANTINE = "quarantine"
 PASSING = "landing_passed"
 CHECKED = "landing_checked"
 CURRENT_LISTINGS = "listings_current"
+WITHDRAWN = "withdrawn_files"
+DECISIONS = "snapshot_decisions"
+CUBE = "dashboard_cube"
+# The tables that one refresh replaces together.
+LAYERS = [LANDING, STAGING, STAGING_QUALITY, ENRICHED, CONSUME, TOP_ITEM]
 
 
 def by_price(df: DataFrame):
@@ -102,12 +108,18 @@ def publish(store: TableStore) -> DataFrame:
 
 
 def refresh(landing: DataFrame, specs: DataFrame, store: TableStore) -> DataFrame:
-    """Land, clean, profile, enrich and publish ``landing`` as given; every layer is stored."""
+    """Land, clean, profile, enrich and publish ``landing`` as given; every layer is stored.
+
+    The new tables are released together at the end, so readers of released tables never see
+    layers of two runs, and a failed run leaves them with the previous ones.
+    """
     store.write(landing, LANDING)
     clean(store.read(LANDING), store)
     profile(store)
     enrich_stage(store, specs)
-    return publish(store)
+    publish(store)
+    store.release(LAYERS)
+    return store.read_released(CONSUME)
 
 
 def newest_snapshot(landing: DataFrame) -> DataFrame:
@@ -122,6 +134,72 @@ def listing_refresh(landing: DataFrame, specs: DataFrame, store: TableStore) ->
     return consume.drop("snapshot_date")
 
 
+def withdraw_file(landing: DataFrame, specs: DataFrame, store: TableStore, source_file: str) -> DataFrame:
+    """Restate every table as if ``source_file`` had never landed; returns the published rows.
+
+    ``landing`` holds all landed lines. The file is remembered as withdrawn, together with
+    those withdrawn before. Withdrawing it again, or a file that never landed, leaves the
+    tables as they are. Until the restated tables are complete, readers of released tables
+    see the previous ones.
+    """
+    before = [row[0] for row in store.read(WITHDRAWN).collect()] if store.exists(WITHDRAWN) else []
+    landed = landing.where(F.col("source_file") == source_file).limit(1).count() > 0
+    if source_file in before or not landed:
+        return store.read_released(CONSUME).drop("snapshot_date")
+    withdrawn = store.spark.createDataFrame([(name,) for name in [*before, source_file]], "source_file string")
+    remaining = landing.join(F.broadcast(withdrawn), "source_file", "left_anti").select(landing.columns)
+    published = listing_refresh(remaining, specs, store)
+    store.write(withdrawn, WITHDRAWN)
+    return published
+
+
+def judge_snapshots(sizes: list[tuple]) -> list[tuple]:
+    """``(date, staging_rows, accepted, shown)`` for ``(date, staging_rows)`` in date order.
+
+    A snapshot is accepted if it has rows, and at least half as many as the last accepted one.
+    """
+    decisions, last, shown = [], 0, None
+    for date, size in sizes:
+        accepted = size > 0 and 2 * size >= last
+        if accepted:
+            last, shown = size, date
+        decisions.append((date, size, accepted, shown))
+    return decisions
+
+
+def gated_refresh(landing: DataFrame, specs: DataFrame, store: TableStore) -> DataFrame:
+    """Judge every snapshot by its size and publish the newest accepted one.
+
+    Rows are counted before anything is enriched, and rejected snapshots are never enriched.
+    All decisions are stored, with what each day's shown snapshot publishes. A run with the
+    same decisions as the stored ones replaces no table.
+    """
+    staging = store_once(cleaning.clean_listings(landing), "judged-staging")
+    sizes = landing.select("snapshot_date").distinct().join(
+        staging.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n")), "snapshot_date", "left"
+    )
+    # One row per snapshot.
+    decisions = judge_snapshots(sorted((row["snapshot_date"], row["n"] or 0) for row in sizes.collect()))
+    schema = "snapshot_date date, staging_rows long, accepted boolean, shown_snapshot date"
+    judged = store.spark.createDataFrame(decisions, schema)
+    if store.exists(DECISIONS) and sorted(map(tuple, store.read(DECISIONS).select(judged.columns).collect())) == decisions:
+        return store.read(DECISIONS)
+    accepted = judged.where("accepted").select("snapshot_date")
+    enriched = store_once(enrich.enrich_listings(staging.join(F.broadcast(accepted), "snapshot_date", "left_semi"), specs), "accepted-listings")
+    published = report.premium_by_snapshot(enriched).groupBy(F.col("snapshot_date").alias("shown_snapshot")).agg(F.count(F.lit(1)).alias("n"))
+    counted = judged.join(published, "shown_snapshot", "left").withColumn("published_rows", F.coalesce("n", F.lit(0)).cast("long"))
+    if decisions and decisions[-1][3] is not None:
+        refresh(landing.where(F.col("snapshot_date") == F.lit(decisions[-1][3])), specs, store)
+    store.write(counted.select(*judged.columns, "published_rows"), DECISIONS)
+    return store.read(DECISIONS)
+
+
+def store_dashboard_cube(enriched: DataFrame, store: TableStore) -> DataFrame:
+    """Replace the summary table behind the dashboard."""
+    store.write(summaries.dashboard_cube(enriched), CUBE)
+    return store.read(CUBE)
+
+
 def refresh_tables(spark: SparkSession, landing_path: str, specs_path: str, tables_root: str) -> DataFrame:
     """The whole refresh from table locations.
 
@@ -196,3 +274,26 @@ SNAPSHOT_PARTITION_OVERWRITE_SQL = cleaning.CLEAN_LISTINGS_SQL
 LISTING_UPSERT_SQL = history.LISTING_UPSERT_SQL
 # Reference SQL (DuckDB): quarantined lines with their reasons.
 QUARANTINE_LISTINGS_SQL = quality.QUARANTINE_LISTINGS_SQL
+# Reference SQL (DuckDB): the published rows once the newest snapshot's last file is withdrawn.
+_LAST_FILE = (
+    "SELECT source_file FROM listing_rows WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_rows) "
+    "ORDER BY landed_at DESC, source_file DESC LIMIT 1"
+)
+_REMAINING = f"(SELECT * FROM listing_rows WHERE source_file <> ({_LAST_FILE}))"
+WITHDRAWN_FILE_SQL = with_staging(
+    "SELECT Brand, Model, Color, Storage, Selling_Price, OS_Type, Best_Place_to_Buy FROM consume",
+    source=f"(SELECT * FROM {_REMAINING} WHERE snapshot_date = (SELECT max(snapshot_date) FROM {_REMAINING}))",
+)
+# Reference SQL (DuckDB): the decision about every snapshot, walking through them in date order.
+GATED_REFRESH_SQL = with_staging(
+    "SELECT w.snapshot_date, w.n AS staging_rows, w.accepted, w.shown AS shown_snapshot, "
+    "CAST(coalesce(p.n, 0) AS BIGINT) AS published_rows FROM walk w LEFT JOIN published p ON p.snapshot_date = w.shown WHERE w.i > 0",
+    sizes="SELECT d.snapshot_date, count(s.snapshot_date) AS n, row_number() OVER (ORDER BY d.snapshot_date) AS i "
+    "FROM (SELECT DISTINCT snapshot_date FROM listing_rows) d LEFT JOIN staging s USING (snapshot_date) GROUP BY d.snapshot_date",
+    walk="SELECT 0::BIGINT AS i, NULL::DATE AS snapshot_date, 0::BIGINT AS n, false AS accepted, NULL::DATE AS shown, 0::BIGINT AS last "
+    "UNION ALL SELECT s.i, s.snapshot_date, s.n, s.n > 0 AND 2 * s.n >= w.last, "
+    "CASE WHEN s.n > 0 AND 2 * s.n >= w.last THEN s.snapshot_date ELSE w.shown END, "
+    "CASE WHEN s.n > 0 AND 2 * s.n >= w.last THEN s.n ELSE w.last END FROM walk w JOIN sizes s ON s.i = w.i + 1",
+    published="SELECT snapshot_date, count(*) AS n FROM (SELECT *, avg(Selling_Price) OVER (PARTITION BY snapshot_date) AS m FROM enriched) "
+    "WHERE Selling_Price > m GROUP BY ALL",
+).replace("WITH ", "WITH RECURSIVE ", 1)

@@ -13,10 +13,14 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Versions of a table that a store keeps of those it wrote; a DataFrame may still read one.
 KEPT_VERSIONS = 3
 
+# The table that names the versions of other tables that belong together.
+RELEASE = "_release"
+
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -107,3 +111,22 @@ class TableStore:
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
         return self.spark.read.parquet(path)
+
+    def release(self, names: list[str]) -> None:
+        """Record the current versions of ``names`` as belonging together.
+
+        The record is a table of its own, so it appears at once and only when complete.
+        """
+        rows = [(name, self.current_path(name)) for name in names]
+        self.write(self.spark.createDataFrame(rows, "name string, path string").coalesce(1), RELEASE)
+
+    def read_released(self, name: str) -> DataFrame:
+        """Table ``name`` as of the last :meth:`release`, whatever has been written since.
+
+        While a run replaces table after table, or after it failed half-way, readers keep
+        seeing the tables of the last complete run.
+        """
+        found = self.read(RELEASE).where(F.col("name") == name).first()
+        if found is None:
+            raise FileNotFoundError(f"table {name!r} was not released in {self.root}")
+        return self.spark.read.parquet(found["path"])
