@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from phonefeed.operators.delivery import csv_finalize_events
 from phonefeed.sources.store import TableStore
-from phonefeed.streaming.files import sink_has_commits
+from phonefeed.streaming.files import run_to_end, sink_has_commits
 from phonefeed.sources.tables import EVENT_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -27,12 +27,6 @@ def event_stream(spark: SparkSession, source: str, schema, max_files_per_trigger
     return reader.parquet(source)
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def stream_event_dedupe(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Write each notification once (by event_id), however late its copies arrive."""
     unique = events.dropDuplicates(["event_id"]).select(*EVENT_COLUMNS)
@@ -42,7 +36,7 @@ def stream_event_dedupe(spark: SparkSession, events: DataFrame, sink: str, check
         .trigger(availableNow=True)
         .start(sink)
     )
-    _run(query)
+    run_to_end(query)
     if not sink_has_commits(spark, sink):
         return spark.createDataFrame([], events.schema).select(*EVENT_COLUMNS)
     return spark.read.parquet(sink).select(*EVENT_COLUMNS)
@@ -76,7 +70,7 @@ def stream_file_counts_hourly(spark: SparkSession, events: DataFrame, root: str,
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    run_to_end(query)
     if not store.exists("file_counts_hourly"):
         return spark.createDataFrame([], "hour_start timestamp, object_count bigint, bytes bigint")
     return store.read("file_counts_hourly")
