@@ -6,9 +6,9 @@ and a marketing description to the model name. A product key removes those diffe
 
 - brand: surrounding white space removed, lower-cased;
 - model: a title's text before its bracketed colour, white space runs collapsed to one
-  space, trimmed, lower-cased. A bracket names a colour when the feed has that colour, or
-  when it holds no digit and a description follows; others, as in 'Z5 (5G)', belong to the
-  model;
+  space, trimmed, lower-cased. A bracket names a colour when the feed has that colour or,
+  where no bracket does, when it holds no digit and a description follows; others, as in
+  'Z5 (5G)', belong to the model, also where a colour follows them;
 - memory and storage: all white space removed, upper-cased.
 
 Rows are reduced to distinct spellings with their row counts before anything else, so
@@ -27,8 +27,9 @@ SPELLING_COLUMNS = ["Brand", "Model", "Memory", "Storage"]
 _WS = r"[\s\u00a0]+"
 
 
-def model_key(c: Column, names_colour: Column) -> Column:
-    base = F.when(names_colour, F.regexp_replace(c, r"(?s)\(.*$", "")).otherwise(c)
+def model_key(c: Column, colour: Column) -> Column:
+    """Key of a model text; ``colour`` is its bracketed colour as written, or NULL."""
+    base = F.when(colour.isNotNull(), F.call_function("substring_index", c, colour, F.lit(1))).otherwise(c)
     return F.lower(F.btrim(F.regexp_replace(base, _WS, " "), F.lit(" ")))
 
 
@@ -36,9 +37,9 @@ def unit_key(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, _WS, ""))
 
 
-def product_key(brand: Column, model: Column, memory: Column, storage: Column, names_colour: Column) -> Column:
+def product_key(brand: Column, model: Column, memory: Column, storage: Column, colour: Column) -> Column:
     """One text key per product; NULL parts are kept as empty parts."""
-    parts = [whitespace_key(brand), model_key(model, names_colour), unit_key(memory), unit_key(storage)]
+    parts = [whitespace_key(brand), model_key(model, colour), unit_key(memory), unit_key(storage)]
     return F.concat_ws("|", *[F.coalesce(p, F.lit("")) for p in parts])
 
 
@@ -50,15 +51,16 @@ def product_clusters(staging: DataFrame) -> DataFrame:
     Rows with NULL Model are left out: they name no product.
     """
     rows = staging.where(F.col("Model").isNotNull())
-    colours = staging.select(whitespace_key(F.col("Color")).alias("bracket")).where("bracket != ''").distinct()
-    spellings = (
-        rows.groupBy(*SPELLING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .withColumn("bracket", whitespace_key(F.regexp_extract("Model", r"\(([^)]*)\)", 1)))
-        .join(colours.withColumn("names_colour", F.lit(True)), "bracket", "left")
-        .withColumn("names_colour", F.coalesce("names_colour", F.col("Model").rlike(r"\([^)\d]+\)\s+\S")))
-        .withColumn("product_key", product_key(*[F.col(c) for c in SPELLING_COLUMNS], F.col("names_colour")))
-    )
+    colours = staging.select(whitespace_key(F.col("Color")).alias("name")).where("name != ''").distinct()
+    counted = rows.groupBy(*SPELLING_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
+    brackets = F.posexplode_outer(F.regexp_extract_all("Model", F.lit(r"\([^)]*\)"), F.lit(0))).alias("place", "bracket")
+    named = counted.select("*", brackets).withColumn("name", whitespace_key(F.expr("substring(bracket, 2, length(bracket) - 2)")))
+    known = named.join(colours.withColumn("known", F.lit(True)), "name", "left")
+    first_colour = F.min(F.when(F.col("known"), F.struct("place", "bracket")))["bracket"].alias("colour")
+    spellings = known.groupBy(*SPELLING_COLUMNS, "row_count").agg(first_colour)
+    described = F.nullif(F.regexp_extract("Model", r"(\([^)\d]+\))\s+\S", 1), F.lit(""))
+    spellings = spellings.withColumn("colour", F.coalesce("colour", described))
+    spellings = spellings.withColumn("product_key", product_key(*[F.col(c) for c in SPELLING_COLUMNS], F.col("colour")))
     sizes = spellings.groupBy("product_key").agg(
         F.count(F.lit(1)).alias("cluster_spellings"), F.sum("row_count").cast("long").alias("cluster_rows")
     )

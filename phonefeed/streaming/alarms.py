@@ -64,15 +64,16 @@ def new_lows(lines: DataFrame) -> DataFrame:
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         lowest: dict = {}  # per landing time in this batch, however many lines it has
         for batch in batches:
-            for landed, price in batch.groupby("landed")[PRICE].min().items():
+            for landed, price in zip(batch["landed"].tolist(), batch[PRICE].tolist()):
                 lowest[landed] = min(price, lowest.get(landed, price))
         low, alerts = state.get[0] if state.exists else None, []
         for landed, price in sorted(lowest.items()):
             if low is not None and price < low:
                 alerts.append((*key, landed, price, low))
             low = price if low is None else min(low, price)
-        state.update((int(low),))
-        yield pd.DataFrame(alerts, columns=[*LISTING_KEY, "landed", "price", "previous_low"])
+        state.update((low,))
+        if alerts:
+            yield pd.DataFrame(alerts, columns=[*LISTING_KEY, "landed", "price", "previous_low"])
 
     columns = ", ".join(f"{c} string" for c in LISTING_KEY) + ", landed long, price int, previous_low int"
     alerts = priced.groupBy(*LISTING_KEY).applyInPandasWithState(follow, columns, "low int", "append", "NoTimeout")

@@ -99,6 +99,10 @@ def test_product_clusters_keep_brackets_that_name_no_colour(spark):
     df = spark.createDataFrame(rows, "Brand string, Model string, Color string, Memory string, Storage string")
     key = {r["Model"]: r["product_key"] for r in clusters.product_clusters(df).collect()}
     assert key["Z5"] == key["Z5 (Red) slim phone"] and len(set(key.values())) == 3
+    models_seen = ("Z5 (4G) (Red) slim phone", "Z5 (5G) ( red ) slim", "Z5 (5G)", "Z5")
+    rows = [("Z", m, "Red", "4 GB", "64 GB") for m in models_seen]
+    key = {r["Model"]: r["product_key"] for r in clusters.product_clusters(spark.createDataFrame(rows, df.schema)).collect()}
+    assert key["Z5 (5G) ( red ) slim"] == key["Z5 (5G)"] and len(set(key.values())) == 3
 
 
 def test_price_model_beats_brand_median_baseline(spark, small_dir):

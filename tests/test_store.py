@@ -41,3 +41,17 @@ def test_sorted_write_reads_back_in_order(spark, work_dir):
 def test_missing_table_raises(spark, work_dir):
     with pytest.raises(FileNotFoundError):
         TableStore(spark, work_dir).read("nothing")
+
+
+def test_released_tables_stay_together_while_a_run_replaces_them(spark, work_dir):
+    store = TableStore(spark, work_dir)
+    for run in (1, 2):
+        store.write(spark.range(run), "a")
+        store.write(spark.range(run), "b")
+        if run == 1:
+            store.release(["a", "b"])
+    assert store.read_released("a").count() == store.read_released("b").count() == 1
+    store.release(["a", "b"])
+    assert TableStore(spark, work_dir).read_released("a").count() == 2
+    with pytest.raises(FileNotFoundError):
+        store.read_released("c")
