@@ -1,19 +1,18 @@
 """Alarms over arriving data: files and notifications that miss each other, and new lowest prices.
 
-Both jobs keep their state in Spark's state store and write through the file sink, so a
-stopped job restarts from its checkpoint without losing or repeating an alarm.
+A stopped job restarts from its checkpoint without losing or repeating an alarm: one keeps its
+state in Spark's state store and writes through the file sink, the other keys everything it
+writes by the micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phonefeed.operators.cleaning import REQUIRED_COLUMNS, TRIMMED_COLUMNS, duck_price, lenient_int, require_not_null, trim_columns
 from phonefeed.operators.history import LISTING_KEY, PRICE
+from phonefeed.sources.store import path_exists
 from phonefeed.streaming.files import run_to_end, sink_has_commits
 
 # How far rows of one stream may be behind its newest row; alarms wait for this long.
@@ -50,36 +49,6 @@ def missing_partners(lines: DataFrame, events: DataFrame, limit: str = "1 hour")
     )
 
 
-def new_lows(lines: DataFrame) -> DataFrame:
-    """Arrivals at which a listing is cheaper than at every earlier one.
-
-    ``lines`` streams landed lines in order of landed_at. A listing is known by its key
-    (Brand, Model, Color, Memory, Storage as cleaned, NULL equal to NULL); only its lowest
-    price so far is kept. First arrivals and equal prices raise no alert.
-    """
-    landed = F.unix_micros("landed_at").alias("landed")  # a number passes through pandas in any time zone
-    kept = require_not_null(lines, REQUIRED_COLUMNS).select(*LISTING_KEY, landed, PRICE)
-    priced = lenient_int(trim_columns(kept, TRIMMED_COLUMNS), [PRICE]).where(F.col(PRICE) > 0)
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        lowest: dict = {}  # per landing time in this batch, however many lines it has
-        for batch in batches:
-            for landed, price in zip(batch["landed"].tolist(), batch[PRICE].tolist()):
-                lowest[landed] = min(price, lowest.get(landed, price))
-        low, alerts = state.get[0] if state.exists else None, []
-        for landed, price in sorted(lowest.items()):
-            if low is not None and price < low:
-                alerts.append((*key, landed, price, low))
-            low = price if low is None else min(low, price)
-        state.update((low,))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=[*LISTING_KEY, "landed", "price", "previous_low"])
-
-    columns = ", ".join(f"{c} string" for c in LISTING_KEY) + ", landed long, price int, previous_low int"
-    alerts = priced.groupBy(*LISTING_KEY).applyInPandasWithState(follow, columns, "low int", "append", "NoTimeout")
-    return alerts.select(*LISTING_KEY, F.timestamp_micros("landed").alias("landed_at"), "price", "previous_low")
-
-
 def store_alarms(alarms: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Append the alarms of everything that has arrived to ``path``; returns all stored alarms."""
     spark = alarms.sparkSession
@@ -88,6 +57,40 @@ def store_alarms(alarms: DataFrame, path: str, checkpoint: str) -> DataFrame:
     return spark.read.schema(alarms.schema).parquet(path) if sink_has_commits(spark, path) else spark.createDataFrame([], alarms.schema)
 
 
+LOW_COLUMNS = ", ".join(f"{c} string" for c in LISTING_KEY) + ", landed_at timestamp, price int, previous_low int"
+
+
+def store_new_lows(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Arrivals at which a listing is cheaper than at every earlier one, over all that has arrived.
+
+    ``lines`` streams landed lines in order of landed_at. A listing is known by its key
+    (Brand, Model, Color, Memory, Storage as cleaned, NULL equal to NULL). First arrivals and
+    equal prices raise no alert.
+
+    Below ``root`` each micro-batch adds only the listings that are new or became cheaper, so
+    the same rows are the alerts and the lowest prices that later batches compare with. A
+    batch that is replayed after a stop replaces its own rows and reads none but earlier ones.
+    """
+    spark, steps = lines.sparkSession, f"{root.rstrip('/')}/lows"
+    history = Window.partitionBy(*LISTING_KEY).orderBy(F.asc_nulls_first("landed_at")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        kept = require_not_null(batch, REQUIRED_COLUMNS).select(*LISTING_KEY, "landed_at", PRICE)
+        priced = lenient_int(trim_columns(kept, TRIMMED_COLUMNS), [PRICE]).where(F.col(PRICE) > 0)
+        prices = priced.groupBy(*LISTING_KEY, "landed_at").agg(F.min(PRICE).alias("price"))
+        if path_exists(batch.sparkSession, steps):
+            earlier = batch.sparkSession.read.schema(f"{LOW_COLUMNS}, batch long").parquet(steps).where(F.col("batch") < batch_id)
+            lowest = earlier.groupBy(*LISTING_KEY).agg(F.min("price").alias("price"))
+            prices = prices.unionByName(lowest.withColumn("landed_at", F.lit(None).cast("timestamp")))
+        compared = prices.withColumn("previous_low", F.min("price").over(history)).where("landed_at IS NOT NULL")
+        compared.where("previous_low IS NULL OR price < previous_low").write.mode("overwrite").parquet(f"{steps}/batch={batch_id}")
+
+    run_to_end(lines.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    if not path_exists(spark, steps):
+        return spark.createDataFrame([], LOW_COLUMNS)
+    return spark.read.schema(LOW_COLUMNS).parquet(steps).where("previous_low IS NOT NULL").drop("batch")
+
+
 # Reference SQL (DuckDB) for the stored alarms once both streams have ended.
 MISSING_PARTNERS_SQL = """
 WITH files AS (SELECT DISTINCT source_file AS name, landed_at AS t FROM listing_rows),
