@@ -71,9 +71,10 @@ def _plan(df):
 
 
 def test_lookup_join_is_broadcast_and_no_python_runs(spark, small_dir):
-    plan = _plan(jobs.consume_rows(spark, small_dir))
-    assert "BroadcastHashJoin" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    joined, published = _plan(jobs.enriched_rows(spark, small_dir)), _plan(jobs.consume_rows(spark, small_dir))
+    assert "BroadcastHashJoin" in joined
+    assert "listing_rows" not in published  # the mean and the rows above it read stored rows
+    assert all("BatchEvalPython" not in plan and "ArrowEvalPython" not in plan for plan in (joined, published))
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
