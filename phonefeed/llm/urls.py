@@ -1,8 +1,9 @@
 """URL filter: explicit rules, and block decisions that follow redirects and canonical links.
 
-A page that moves keeps its reputation. URLs that name the same page, or that redirect or
-point to each other as canonical, form a connected component. A page without a rule of its
-own is blocked when an alias is blocked, unless some alias is explicitly allowed.
+A page that moves keeps its reputation. URLs that redirect or point to each other as
+canonical form a connected component, whether they were crawled or only named in a link. A
+page without a rule of its own is blocked when the rules block an alias, unless they
+explicitly allow another one.
 
 Everything is built from DataFrame functions.
 """
@@ -44,6 +45,8 @@ CANONICAL_LINKS = (
     r"""(?is)<link\b[^>]*\bhref=["']?([^"'\s>]+)["']?[^>]*\brel=["']?canonical\b""",
     r"""(?is)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*\burl=["']?([^"'\s>]+)""",
 )
+# Ways to write an ampersand inside an HTML attribute.
+AMPERSAND = r"(?i)&(?:amp|#0*38|#x0*26);"
 
 
 def host_of(url: Column) -> Column:
@@ -57,15 +60,13 @@ def path_of(url: Column) -> Column:
 
 
 def page_key(url: Column) -> Column:
-    """The same text for URLs that differ only in scheme, www/m prefix, tracking or fragment."""
-    query = F.regexp_extract(F.regexp_replace(url, TRACKING, ""), r"(?s)\?([^#]*)", 1)
-    path = F.regexp_replace(path_of(url), r"(?:/|\.html?)$", "")
-    return F.concat(F.regexp_replace(host_of(url), r"^(?:www|m)\.", ""), path, F.lit("?"), F.rtrim(query, F.lit("&")))
-
+    """The same text for URLs that differ only in scheme, tracking or fragment; NULL without a host.
 
-def _node(url: Column) -> Column:
-    """Page key of a URL; NULL without a host."""
-    return F.when(host_of(url) != "", page_key(url))
+    It reads ``host/path?query``; an empty path is ``/``, as that is what a browser asks for.
+    """
+    query = F.regexp_extract(F.regexp_replace(url, TRACKING, ""), r"(?s)\?([^#]*)", 1)
+    path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    return F.when(host_of(url) != "", F.concat(host_of(url), path, F.lit("?"), F.rtrim(query, F.lit("&"))))
 
 
 def _without_dots(path: Column) -> Column:
@@ -112,7 +113,8 @@ def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
     """
     targets = F.array(*[F.nullif(F.regexp_extract(F.col(html_column), p, 1), F.lit("")) for p in CANONICAL_LINKS])
     links = pages.select(F.col(url_column).alias("url"), F.explode(F.array_compact(targets)).alias("to"))
-    return links.select(_node(F.col("url")).alias("a"), _node(resolve(F.col("url"), F.col("to"))).alias("b"))
+    target = F.regexp_replace("to", AMPERSAND, "&")
+    return links.select(page_key(F.col("url")).alias("a"), page_key(resolve(F.col("url"), target)).alias("b"))
 
 
 def judge_urls(
@@ -127,32 +129,28 @@ def judge_urls(
 
     ``redirects`` may add known ``(from_url, to_url)`` pairs to those found in the HTML. A
     NULL URL, or one without ``://``, has an empty host and path, fits no rule, has no
-    aliases and is allowed. Repeated rows stay repeated.
+    aliases and is allowed. Repeated rows stay repeated; no rows give no rows.
     """
     work = Workspace(pages.sparkSession, "urls")
     url = F.col(url_column)
     judged = pages.select(F.col(id_column).alias("page"), host_of(url).alias("host"), path_of(url).alias("path"), page_key(url).alias("key"))
-    judged = judged.withColumn("key", F.when(F.col("host") != "", F.col("key")))
     judged = judged.withColumn("own", matching_rule(F.col("host"), F.col("path"), rules))
-    judged = work.store(judged.select("page", "host", "path", "key", "own.rule", "own.verdict"), "pages")
 
     links = page_links(pages, url_column, html_column)
     if redirects is not None:
-        links = links.union(redirects.select(_node(F.col("from_url")), _node(F.col("to_url"))))
+        links = links.union(redirects.select(page_key(F.col("from_url")), page_key(F.col("to_url"))))
     groups = connected_components(links, "a", "b", work)
 
-    keys = judged.where("key IS NOT NULL").groupBy("key").agg(
-        F.max(F.col("verdict") == ALLOW).alias("allowed"), F.max(F.col("verdict") == BLOCK).alias("blocked")
-    )
-    keys = keys.join(groups, keys["key"] == groups["node"], "left").withColumn("site", F.coalesce("component", "key"))
-    keys = work.store(keys.select("key", "site", "allowed", "blocked"), "keys")
-    tainted = keys.groupBy("site").agg(F.max("allowed").alias("allowed"), F.max("blocked").alias("blocked"))
-    tainted = tainted.where(F.col("blocked") & ~F.coalesce("allowed", F.lit(False))).select("site")
-    aliases = work.store(keys.join(tainted, "site").select("key", F.lit(BLOCK).alias("inherited")), "aliases")
+    # A key holds host and path, so the rules also judge aliases that were never crawled.
+    named = F.concat(F.lit("://"), "node")
+    verdicts = groups.select("component", matching_rule(host_of(named), path_of(named), rules)["verdict"].alias("verdict"))
+    tainted = verdicts.groupBy("component").agg(F.max(F.col("verdict") == ALLOW).alias("allowed"), F.max(F.col("verdict") == BLOCK).alias("blocked"))
+    tainted = tainted.where("blocked AND NOT allowed").select("component")
+    aliases = groups.join(tainted, "component").select(F.col("node").alias("key"), F.lit(BLOCK).alias("inherited"))
     return judged.join(aliases, "key", "left").select(
         F.col("page").alias(id_column),
         "host",
         "path",
-        "rule",
-        F.coalesce("verdict", "inherited", F.lit(ALLOW)).alias("verdict"),
+        "own.rule",
+        F.coalesce("own.verdict", "inherited", F.lit(ALLOW)).alias("verdict"),
     )

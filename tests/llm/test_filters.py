@@ -128,12 +128,13 @@ def test_url_rules_and_aliases(spark):
         (1, "https://A.Example.NET/en/1?q", None),
         (2, "http://bad.net/x", None),
         (3, "https://mirror.info/copy", canonical),
-        (4, "http://www.mirror.info/copy#top", ""),
+        (4, "http://mirror.info/copy?utm_source=a#top", ""),
         (5, "http://good.info/", "<p>"),
         (6, None, None),
         (7, "no scheme", None),
         (8, "http://bad.net", None),
         (9, "http://shop.example.com/de/2", None),
+        (10, "http://www.mirror.info/copy", None),
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r["page_id"]: tuple(r)[1:] for r in urls.judge_urls(pages).collect()}
@@ -142,6 +143,29 @@ def test_url_rules_and_aliases(spark):
     assert got[3][2:] == (None, "block") and got[4][2:] == (None, "block")
     assert got[5][2:] == (None, "allow") and got[6] == got[7] == ("", "", None, "allow")
     assert got[8] == ("bad.net", "", None, "allow") and got[9][2:] == ("example.com/de/", "block")
+    assert got[10][2:] == (None, "allow")  # no link joins it to the blocked copy
+
+
+def test_blocks_pass_through_pages_that_were_not_crawled(spark):
+    def link(to):
+        return f"<link rel=canonical href='{to}'>"
+
+    rows = [
+        (1, "http://a.info/", link("http://bad.net/x"), 0),
+        (2, "http://b.info/", link("http://bad.net"), 0),
+        (3, "http://c.info/?a=1&b=2", None, 0),
+        (4, "http://d.info/", link("http://c.info/?a=1&amp;b=2"), 0),
+        (5, "http://e.info/", link("http://hub.info/"), 0),
+        (6, "http://f.info/", link("http://hub.info/"), 0),
+        (7, "http://g.info/de", None, 0),
+        (8, "http://g.info/de/", link("http://bad.net/x?y"), 0),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
+    moved = [("http://c.info/?a=1&b=2", "http://gone.net/"), ("http://hub.info/", "http://old.net/"), ("http://e.info/", "http://my.org/fr/1")]
+    redirects = spark.createDataFrame(moved, "from_url string, to_url string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages.union(pages), redirects=redirects).collect()}
+    assert [i for i, v in sorted(got.items()) if v == "block"] == [1, 2, 3, 4, 8]  # an allowed alias clears 5 and 6
+    assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
 def test_relative_canonical_links_stay_on_their_site(spark):
@@ -160,13 +184,13 @@ def test_relative_canonical_links_stay_on_their_site(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     links = {tuple(r) for r in urls.page_links(pages).collect()}
     assert links == {
-        ("shop.net/a/b/old?", "shop.net/a/new?"),
-        ("one.info/a/b/old?", "one.info/a/new?x=http://shop.net/"),
-        ("two.info/c?", "two.info/page?"),
-        ("three.info?", "example.com/de/1?"),
-        ("three.info/x/y?", "three.info?"),
+        ("shop.net/a/b/old.html?", "shop.net/a/new.html?"),
+        ("one.info/a/b/old.html?", "one.info/a/new.html?x=http://shop.net/"),
+        ("two.info/c?", "two.info/page.html?"),
+        ("three.info/?", "example.com/de/1?"),
+        ("three.info/x/y?", "three.info/?"),
         ("four.info/x?", None),
         (None, None),
     }
     got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages).collect()}
-    assert [i for i, v in sorted(got.items()) if v == "block"] == [1]
+    assert [i for i, v in sorted(got.items()) if v == "block"] == [1, 4]
