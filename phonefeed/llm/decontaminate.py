@@ -7,12 +7,19 @@ windows of the benchmark. A document holds an item when nearly all of the item's
 turn up there in place, and when its slots are consistent: one value of the item always
 became the same value in the document.
 
+A window without a real word fits any list of numbers or names, so it is left out. Items
+that are mostly such windows, or shorter than one, say too little as templates: they are
+looked for word by word instead.
+
 Everything is built from DataFrame functions. The benchmark's windows are broadcast only
 when they are proven small; otherwise the join shuffles.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +30,13 @@ WINDOW_TOKENS = 5
 MIN_COVERAGE = 0.8
 # Share of an item's slot values that must map to one value each.
 MIN_CONSISTENCY = 0.8
+# Share of an item's windows that need a real word, or else the item is looked for verbatim.
+MIN_WORDED = 0.5
+# Tokens of a window of the verbatim search. A shorter item is only found as a whole document.
+VERBATIM_TOKENS = 3
+# Changed names an item may have per real word; two changed names are always allowed. Where all
+# nouns have capitals, more changes than this make another sentence of the same build.
+CHANGED_NAMES = 1 / 3
 # A passage may drift by up to half of this many tokens (inserted or lost words).
 DRIFT = 16
 
@@ -67,20 +81,33 @@ def _kinds(tokens: Column) -> Column:
     return F.split(F.regexp_replace(F.array_join(tokens, " "), rf"([{NUMBER}-{NAME}])\S*", "$1"), " ")
 
 
-def _windows(rows: DataFrame, *keys: str, choices: bool = False) -> DataFrame:
+def _verbatim(tokens: Column) -> Column:
+    """Template tokens without their marks: plain lower-case words, numbers and units."""
+    return F.split(F.regexp_replace(F.array_join(tokens, " "), f"[{NUMBER}-{NAME}]", ""), " ")
+
+
+def _is_word(kind: Column) -> Column:
+    """Whether a template token is a real word rather than a placeholder."""
+    return ~kind.isin(NUMBER, UNIT, NAME)
+
+
+def _windows(rows: DataFrame, *keys: str, width: int = WINDOW_TOKENS, choices: bool = False, worded: bool = True) -> DataFrame:
     """``keys``, ``at`` and ``window`` (a hash) for every window of ``kinds``.
 
     A text with fewer tokens than a window has one window over all of them. With ``choices``,
-    every place has an array of kinds, and each combination of them gives a window.
+    every place has an array of kinds, and each combination of them gives a window. With
+    ``worded``, windows of placeholders only are left out.
     """
-    n = F.greatest(F.size("kinds") - (WINDOW_TOKENS - 1), F.lit(1))
-    parts = [F.slice("kinds", k + 1, n) for k in range(WINDOW_TOKENS)]
-    names = [f"t{k}" for k in range(WINDOW_TOKENS)]
+    n = F.greatest(F.size("kinds") - (width - 1), F.lit(1))
+    parts = [F.slice("kinds", k + 1, n) for k in range(width)]
+    names = [f"t{k}" for k in range(width)]
     # The outer form: Spark would filter by the size of the arrays first and so compute them twice.
     rows = rows.select(*keys, F.inline_outer(F.arrays_zip(F.sequence(F.lit(0), n - 1).alias("at"), *[p.alias(x) for p, x in zip(parts, names)])))
     rows = rows.toDF(*keys, "at", *names)
     for name in names if choices else ():
         rows = rows.withColumn(name, F.explode_outer(name))
+    if worded:
+        rows = rows.where(reduce(or_, (F.coalesce(_is_word(F.col(name)), F.lit(False)) for name in names)))
     return rows.select(*keys, "at", F.xxhash64(*names).alias("window"))
 
 
@@ -91,6 +118,23 @@ def _slots(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.where(F.col("value").rlike(f"^[{NUMBER}-{NAME}]"))
 
 
+def _worded_places(kinds: Column) -> Column:
+    """Places of the windows that hold a real word."""
+    places = F.sequence(F.lit(0), F.greatest(F.size(kinds) - WINDOW_TOKENS, F.lit(0)))
+    return F.filter(places, lambda at: F.exists(F.slice(kinds, at + 1, WINDOW_TOKENS), _is_word))
+
+
+def _find_verbatim(texts: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
+    """``(doc, item)`` of every item whose tokens all occur in a row in a document."""
+    wanted = _windows(items.select("item", _verbatim(F.col("tokens")).alias("kinds")), "item", width=VERBATIM_TOKENS, worded=False)
+    wanted = work.store(wanted.withColumnRenamed("at", "item_at"), "verbatim-windows")
+    tokens = texts.select("doc", _verbatim(template_tokens(F.col("text"))).alias("kinds"))
+    hits = _windows(tokens, "doc", width=VERBATIM_TOKENS, worded=False).join(broadcast_if_small(wanted), "window")
+    found = hits.groupBy("doc", "item", (F.col("at") - F.col("item_at")).alias("drift")).agg(F.count_distinct("item_at").alias("found"))
+    totals = wanted.groupBy("item").agg(F.count_distinct("item_at").alias("total"))
+    return found.join(totals, "item").where("found = total").select("doc", "item").distinct()
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -104,18 +148,24 @@ def find_leaks(
     ``coverage`` is the share of the item's windows found in the document (0.8 at least),
     ``changed_slots`` how many of its slot values differ there (0: a verbatim leak). Rows
     with a NULL id or a text without tokens (NULL, empty) match nothing. Items of equal
-    text are all reported; repeated rows of a document or an item count once.
+    text are all reported; repeated rows of a document or an item count once. Texts of any
+    length are read whole.
     """
     work = Workspace(docs.sparkSession, "decontamination")
     forms = F.array(*[template_tokens(F.col(item_text_column), names) for names in ITEM_NAMES])
     items = benchmark.select(F.col(item_column).alias("item"), forms.alias("forms"))
-    items = work.store(items.where("item IS NOT NULL").distinct().select("item", F.col("forms")[0].alias("tokens"), "forms"), "items")
+    items = items.where("item IS NOT NULL").distinct().select("item", F.col("forms")[0].alias("tokens"), "forms").where(F.size("tokens") > 0)
+    items = items.withColumn("worded", _worded_places(_kinds(F.col("tokens"))))
+    templated = (F.size("tokens") >= WINDOW_TOKENS) & (F.size("worded") >= MIN_WORDED * (F.size("tokens") - WINDOW_TOKENS + 1))
+    all_items = work.store(items.withColumn("templated", templated), "items")
+    items, others = all_items.where("templated"), all_items.where("NOT templated")
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc IS NOT NULL")
 
     named, plain = _kinds(F.col("forms")[0]), _kinds(F.col("forms")[1])
     choices = F.zip_with(named, plain, lambda a, b: F.array_distinct(F.array(a, b)))
-    item_windows = _windows(items.where(F.size("tokens") > 0).select("item", choices.alias("kinds")), "item", choices=True)
-    item_windows = item_windows.withColumnRenamed("at", "item_at")
+    item_windows = _windows(items.select("item", "worded", choices.alias("kinds")), "item", "worded", choices=True)
+    item_windows = item_windows.where(F.array_contains("worded", F.col("at"))).select("item", F.col("at").alias("item_at"), "window")
+    item_windows = work.store(item_windows, "item-windows")
     tokens = texts.select("doc", template_tokens(F.col("text")).alias("tokens"))
     windows = _windows(tokens.select("doc", _kinds(F.col("tokens")).alias("kinds")), "doc")
     # Join on distinct windows first: few windows of the corpus occur in the benchmark.
@@ -141,8 +191,13 @@ def find_leaks(
     runs = hits.join(covered, ["doc", "item", "place"]).select("doc", "item", "place", "item_at", (F.col("at") - F.col("item_at")).alias("drift"))
     runs = runs.withColumn("run", F.col("item_at") - F.row_number().over(order)).groupBy("doc", "item", "place", "drift", "run")
     runs = runs.agg(F.min("item_at").alias("first"), F.max("item_at").alias("last")).withColumn("length", F.col("last") - F.col("first"))
-    aligned = runs.join(_slots(items, "item").withColumnsRenamed({"at": "slot_at", "value": "item_value"}), "item")
-    aligned = aligned.where(F.col("slot_at").between(F.col("first"), F.col("last") + WINDOW_TOKENS - 1))
+    # A slot that no window covers goes with the last window before it, or else the first one.
+    slots = _slots(items, "item", "worded").withColumnsRenamed({"at": "slot_at", "value": "item_value"})
+    before = F.array_max(F.filter("worded", lambda at: at <= F.col("slot_at")))
+    slots = slots.select("item", "slot_at", "item_value", F.coalesce(before, F.col("worded")[0]).alias("beside"))
+    aligned = runs.join(slots, "item").where(
+        F.col("slot_at").between(F.col("first"), F.col("last") + WINDOW_TOKENS - 1) | F.col("beside").between(F.col("first"), F.col("last"))
+    )
     aligned = aligned.withColumn("at", F.col("slot_at") + F.col("drift"))
     wanted = texts.join(covered.select("doc").distinct(), "doc", "left_semi")
     values = _slots(wanted.select("doc", template_tokens(F.col("text")).alias("tokens")), "doc")
@@ -155,15 +210,24 @@ def find_leaks(
         .groupBy("doc", "item", "place", "item_value")
         .agg(F.count_distinct("value").alias("values"), F.max((F.col("value") != F.col("item_value")).cast("int")).alias("changed"))
         .groupBy("doc", "item", "place")
-        .agg(F.avg((F.col("values") == 1).cast("int")).alias("consistency"), F.sum("changed").alias("changed"))
+        .agg(
+            F.avg((F.col("values") == 1).cast("int")).alias("consistency"),
+            F.sum("changed").alias("changed"),
+            F.sum(F.when(F.col("item_value").startswith(NAME), F.col("changed"))).alias("changed_names"),
+        )
     )
-    return (
+    words = items.select("item", F.size(F.filter(_kinds(F.col("tokens")), _is_word)).alias("words"))
+    found = (
         covered.join(mapped, ["doc", "item", "place"], "left")
         .where(F.coalesce("consistency", F.lit(1.0)) >= MIN_CONSISTENCY)
+        .join(words, "item")
+        .where(F.coalesce("changed_names", F.lit(0)) <= F.greatest(F.lit(2.0), F.col("words") * CHANGED_NAMES))
         .groupBy("doc", "item")
         .agg(F.max("coverage").alias("coverage"), F.min(F.coalesce("changed", F.lit(0))).alias("changed_slots"))
-        .withColumnsRenamed({"doc": id_column, "item": item_column})
     )
+    if not others.isEmpty():
+        found = found.union(_find_verbatim(texts, others, work).select("doc", "item", F.lit(1.0), F.lit(0).cast("long")))
+    return found.withColumnsRenamed({"doc": id_column, "item": item_column})
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

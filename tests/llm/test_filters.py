@@ -70,6 +70,34 @@ def test_leaks_with_other_names_at_the_start_of_sentences(spark):
     assert found[0, 1] == 1 and found[1, 1] == found[3, 2] == found[3, 3] == 0
 
 
+def test_lists_and_short_items_are_found_only_word_by_word(spark):
+    # Made-up items and texts.
+    items = [
+        "2, 4, 6, 8, 10, 12",
+        "Anna Boris Clara David Emma Frank",
+        "What is 12 * 7?",
+        "Der Hund jagt die Katze durch den Garten",
+        "Yes",
+    ]
+    texts = [
+        "Call 555 123 444 222 999 111 333 now",
+        "Then came Gina Henry Irene Jacob Karen Louis and left",
+        "He asked me: what is 12 * 7? I did not know",
+        "What is 12 * 8? And what is 7?",
+        "Der Vater jagt die Mutter durch den Keller",
+        "Series: 2, 4, 6, 8, 10, 12, 14",
+        "Yes, of course",
+        "yes",
+        "Heute: Der Hund jagt die Katze durch den Garten. Morgen nicht " + "und so weiter " * 20_000,
+        "Present: Anna, Boris, Clara, David, Emma, Frank",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")
+    wanted = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted(tuple(r) for r in decontaminate.find_leaks(docs, wanted).collect())
+    assert found == [(2, 2, 1.0, 0), (5, 0, 1.0, 0), (7, 4, 1.0, 0), (8, 3, 1.0, 0), (9, 1, 1.0, 0)]
+    assert decontaminate.find_leaks(docs.limit(0), wanted).count() == 0
+
+
 def test_language_of_new_texts(spark):
     english = "the quick brown fox jumps over the lazy dog and then they went home with their friends"
     german = "der schnelle braune fuchs springt über den faulen hund und dann gingen sie nach hause"
