@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from typing import NamedTuple
 
 import numpy as np
@@ -18,12 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What follows a tag's name: quotes hold a value only after an equals sign.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"""|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}(?<=/)>"
     r"|<(script|style|noscript|template|svg)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""",
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -34,8 +37,6 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element that ends when the next of its kind starts.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
-# Blocks know this many of the elements around them, from the outermost inwards.
-LONGEST_PATH = 64
 
 TRAINING_PAGES = 200
 PASSES = 200
@@ -44,29 +45,63 @@ RIDGE = 1e-3
 
 
 class Block(NamedTuple):
-    """Text without markup, the elements around it, and its share of link text."""
+    """Text without markup, what surrounds it, and its share of link text.
+
+    ``around`` has the tags and ``.names`` of all open elements, ``parent`` those of the
+    innermost one, beginning with its tag.
+    """
 
     text: str
-    path: tuple[str, ...]
+    around: tuple[str, ...]
+    parent: tuple[str, ...]
     links: float
 
 
-def leaf_blocks(page: str) -> list[Block]:
-    """Blocks of a page in order: white space collapsed, character references decoded."""
+def leaf_blocks(page: str, known: Container[str] | None = None) -> list[Block]:
+    """Blocks of a page in order: white space collapsed, character references decoded.
+
+    Elements may be nested to any depth. With ``known``, blocks list only those names around
+    them, which bounds their size by the model's vocabulary.
+    """
     blocks: list[Block] = []
-    path: list[tuple[str, str]] = []
-    n_open: Counter[str] = Counter()
+    path: list[tuple[str, ...]] = []
+    n_open: Counter[str] = Counter()  # open elements by tag
+    n_around: Counter[str] = Counter()  # open elements by tag and name, for those in ``around``
+    around: tuple[str, ...] | None = ()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
     def close() -> None:
-        nonlocal linked, in_link
+        nonlocal linked, in_link, around
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(x[1] for x in path[:LONGEST_PATH]), min(1.0, linked / len(text))))
+            if around is None:
+                around = tuple(sorted(n_around))
+            blocks.append(Block(text, around, path[-1] if path else (), min(1.0, linked / len(text))))
         parts.clear()
         linked, in_link = 0, False
 
+    def enter(element: tuple[str, ...]) -> None:
+        nonlocal around
+        path.append(element)
+        n_open[element[0]] += 1
+        for name in element:
+            if known is None or name in known:
+                if name not in n_around:
+                    around = None
+                n_around[name] += 1
+
+    def leave() -> None:
+        nonlocal around
+        element = path.pop()
+        n_open[element[0]] -= 1
+        for name in element:
+            if name in n_around:
+                n_around[name] -= 1
+                if not n_around[name]:
+                    del n_around[name]
+                    around = None
+
     for mark in MARKUP.finditer(page):
         if mark.start() > at:
             parts.append(page[at : mark.start()])
@@ -82,14 +117,13 @@ def leaf_blocks(page: str) -> list[Block]:
             if mark[2]:
                 outside = n_open[tag] - 1
                 while n_open[tag] > outside >= 0:
-                    n_open[path.pop()[0]] -= 1
+                    leave()
                 continue
             if path and (path[-1][0] == "p" or path[-1][0] == tag in SELF_ENDING):
-                n_open[path.pop()[0]] -= 1
+                leave()
             if tag not in VOID:
                 names = " ".join("".join(n) for n in NAMES.findall(mark[4])).lower()
-                n_open[tag] += 1
-                path.append((tag, " ".join([tag, *(f".{n}" for n in NAME_PART.findall(names))])))
+                enter((tag, *(f".{n}" for n in NAME_PART.findall(names))))
     parts.append(page[at:])
     close()
     return blocks
@@ -98,10 +132,9 @@ def leaf_blocks(page: str) -> list[Block]:
 def block_features(block: Block) -> list[str]:
     """Features of a block's text and of the elements around it."""
     words = block.text.count(" ") + 1
-    around = {f"in {name}" for element in block.path for name in element.split()}
     return [
-        *sorted(around),
-        f"parent {block.path[-1].split()[0] if block.path else ''}",
+        *(f"in {name}" for name in block.around),
+        f"parent {block.parent[0] if block.parent else ''}",
         f"words {min(6, words.bit_length())}",
         f"links {round(block.links * 4)}",
         f"end {block.text[-1] if block.text[-1] in '.!?:,' else ''}",
@@ -115,10 +148,11 @@ class BlockField:
     def __init__(self, weights: dict[str, float], steps: np.ndarray):
         self.weights = weights
         self.steps = steps  # score of going from one label to the next
+        self.names = frozenset(f.removeprefix("in ") for f in weights if f.startswith("in "))
 
     def main_text(self, page: str) -> str:
         """Text of the blocks that the best label sequence marks as main, joined by spaces."""
-        blocks = leaf_blocks(page)
+        blocks = leaf_blocks(page, self.names)
         (a, b), (c, d) = self.steps.tolist()
         other, main, back = 0.0, 0.0, []
         for block in blocks:
@@ -186,6 +220,10 @@ LAYOUTS = (
     "<body><article><p>M</p><aside class=promo><p>O</p></aside><p>M</p><form class=newsletter><p>O</p><button>O</button></form><p>M</p><table><tr><td>M<td>M</table></article>",
     "<body><div role=banner>O</div><div role=alert class=notice>O</div><main><h1>M</h1><p>M</p><div>M</div><p>M</p></main><div class='related advert'><p>O</p></div><form><label>O</label></form>",
     "<head><title>O</title></head><body><section class='article text'><h2>M</h2><p>M</p><p>M</p></section><section class='reviews comments'><p>O</p></section><div class='ads banner'>O</div>",
+    "<body><div id=top>O</div><div id=story><h1>M</h1><p>M</p><p>M</p></div><div id=disqus_thread><p>O</p><p>O</p></div>",
+    "<body><div><h1>M</h1><p>M</p><p>M</p></div><ol class='replies responses'><li>O<li><p>O</p></ol>",
+    "<body><h1>M</h1><p>M</p><p>M</p><div class='discussion thread'><h3>O</h3><p>O</p><p>O</p></div><div class='share social'>O</div>",
+    "<body><ul class='navigation links'><li>O<li>O</ul><div><div><h2>M</h2><p>M</p><p>M</p></div></div><ul class='feedback replies'><li>O</ul>",
 )
 MAIN_MARK, OTHER_MARK = "\ue001", "\ue002"
 SEMANTIC_MAIN = frozenset(("article", "main"))
@@ -194,8 +232,9 @@ SEMANTIC_OTHER = frozenset(("nav", "aside", "footer", "header", "form", "dialog"
 
 def semantic_labels(blocks: list[Block]) -> list[int]:
     """Labels by HTML's own meaning: inside an article or main element, outside side matter."""
-    tags = [{element.split()[0] for element in b.path} for b in blocks]
-    return [int(bool(t & SEMANTIC_MAIN) and not t & SEMANTIC_OTHER and not b.path[-1].count(" .")) for t, b in zip(tags, blocks)]
+    return [
+        int(not SEMANTIC_MAIN.isdisjoint(b.around) and SEMANTIC_OTHER.isdisjoint(b.around) and len(b.parent) == 1) for b in blocks
+    ]
 
 
 def labelled_pages(pages: list[str]) -> list[tuple[list[Block], list[int]]]:
@@ -226,7 +265,8 @@ def fit_pages(pages: DataFrame, html_column: str = "html") -> BlockField:
 def extract_text(pages: DataFrame, field: BlockField, html_column: str = "html") -> DataFrame:
     """``row`` (all columns of the page), its main ``text`` and ``n_chars`` for every row.
 
-    Pages without main text, empty and NULL ones have an empty text.
+    Pages without main text, empty and NULL ones have an empty text. Pages of any length and
+    depth are read whole. Repeated rows stay repeated; no rows give no rows.
     """
 
     @F.pandas_udf("string")
