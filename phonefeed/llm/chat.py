@@ -1,7 +1,8 @@
 """Chat formatting: conversations as training windows of a token budget with a loss mask.
 
 Prefix sums of the turns' tokens cut a conversation into spans at turn borders. Each span
-becomes one window: the system turn, a few repeated turns of history, then the new turns.
+becomes one window: the system turn, a few repeated turns of history, then the new turns,
+all within one budget.
 The loss mask covers the assistant texts among the new turns only, so each assistant text is
 a target exactly once.
 
@@ -18,10 +19,14 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # The marks above and those of other common templates, without their first character.
 CONTROL = r"([<\[])(?=\|(?:turn|text|end|im_start|im_end)\|>|/?s>|/?INST\]|</?SYS>>)"
 
-SPAN_TOKENS = 1024
+WINDOW_TOKENS = 1024
 HISTORY_TURNS = 2
-HISTORY_TOKENS = 256
+# Share of a window's room beside the system turn that repeated turns may take.
+HISTORY_SHARE = 0.25
 MARK_TOKENS = 3
+# Scripts written without spaces take about one token a letter, others one for a short word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TOKEN = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\d&&[^{UNSPACED}]]{{1,8}}|[^\p{{L}}\p{{M}}\d\s]"
 
 
 def escape(text: Column) -> Column:
@@ -35,18 +40,19 @@ def unescape(text: Column) -> Column:
 
 
 def count_tokens(text: Column) -> Column:
-    """Words and single symbols of a text, a bound-free estimate of its tokens."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{M}\d]+|[^\p{L}\p{M}\d\s]"))
+    """Estimated tokens of a text: stretches of up to eight letters, and single symbols."""
+    return F.regexp_count(text, F.lit(TOKEN))
 
 
-def format_conversations(turns: DataFrame, span_tokens: int = SPAN_TOKENS) -> DataFrame:
+def format_conversations(turns: DataFrame, window_tokens: int = WINDOW_TOKENS) -> DataFrame:
     """Training windows ``(conv_id, window, text, repeated, loss)`` of conversations.
 
     ``turns`` has columns conv_id, turn, role and text. ``repeated`` counts the turns at the
     start of the window that an earlier one already held. ``loss`` lists start and length of
-    the target texts in code points. New turns of a window take ``span_tokens`` at most,
-    unless a single turn is longer. NULL roles and texts count as empty; equal turn numbers
-    are ordered by role and text; rows with a NULL conv_id form one conversation.
+    the target texts in code points. A window takes ``window_tokens`` at most, unless the
+    system turn and one new turn alone are longer. NULL roles and texts count as empty. NULL
+    turn numbers come first, equal ones are ordered by role and text, and repeated rows are
+    turns of their own. Rows with a NULL conv_id form one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -55,10 +61,13 @@ def format_conversations(turns: DataFrame, span_tokens: int = SPAN_TOKENS) -> Da
         "*",
         F.row_number().over(order).alias("n"),
         F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("end"),
-        F.first(F.struct("role", "text")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
+        F.first(F.struct("role", "text", "tokens")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("first"),
     ).withColumn("start", F.col("end") - F.col("tokens"))
     # Turns inside one stretch of the prefix sum share a span; one across a border is alone.
-    stretch, last = F.floor(F.col("start") / span_tokens), F.floor((F.col("end") - 1) / span_tokens)
+    system_tokens = F.when(F.col("first.role") == "system", F.col("first.tokens")).otherwise(0)
+    room = F.greatest(F.lit(window_tokens) - system_tokens, F.lit(1))
+    rows = rows.withColumn("history", F.floor(room * HISTORY_SHARE)).withColumn("span_tokens", room - F.col("history"))
+    stretch, last = F.floor(F.col("start") / F.col("span_tokens")), F.floor((F.col("end") - 1) / F.col("span_tokens"))
     rows = rows.withColumn("span", 2 * stretch + (stretch != last).cast("int"))
 
     own = F.struct(F.col("span").alias("window"), F.lit(False).alias("repeated"))
@@ -66,8 +75,10 @@ def format_conversations(turns: DataFrame, span_tokens: int = SPAN_TOKENS) -> Da
     span_after = F.col("span")
     for k in range(1, HISTORY_TURNS + 1):
         next_span, next_start = F.lead("span", k).over(order), F.lead("start", k).over(order)
-        rows = rows.withColumn(f"span{k}", next_span).withColumn(f"start{k}", next_start)
-        opens = (F.col(f"span{k}") != span_after) & (F.col(f"start{k}") - F.col("start") <= HISTORY_TOKENS)
+        rows = rows.withColumn(f"span{k}", next_span).withColumn(f"start{k}", next_start).withColumn(f"tokens{k}", F.lead("tokens", k).over(order))
+        # A turn longer than a span needs the room of the history itself.
+        fits = (F.col(f"start{k}") - F.col("start") <= F.col("history")) & (F.col(f"tokens{k}") <= F.col("span_tokens"))
+        opens = (F.col(f"span{k}") != span_after) & fits
         places.append(F.when(opens, F.struct(F.col(f"span{k}").alias("window"), F.lit(True).alias("repeated"))))
         span_after = F.col(f"span{k}")
     placed = rows.withColumn("place", F.explode(F.array_compact(F.array(*places)))).select(

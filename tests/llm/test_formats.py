@@ -2,11 +2,13 @@
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from phonefeed.llm import chat, html_text, packing, token_files, tokens
@@ -22,7 +24,7 @@ def test_chat_windows_hold_every_turn_and_target_once(spark):
     rows = [(1, 0, "system", "Be kind.", 0)] + [(1, i, "assistant" if i % 2 else "user", odd[i % 7], 0) for i in range(1, 40)]
     rows += [(2, 0, None, "x", 0), (3, 0, "assistant", "long " * 500, 0)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, span long")
-    windows = chat.format_conversations(turns, span_tokens=60)
+    windows = chat.format_conversations(turns, window_tokens=60)
     assert windows.where("conv_id = 1").count() > 3
     assert windows.where("conv_id = 1 AND text NOT LIKE '<|turn|>system%'").count() == 0
     for r in chat.conversation_digests(windows).collect():
@@ -34,6 +36,19 @@ def test_chat_windows_hold_every_turn_and_target_once(spark):
     assert chat.conversation_digests(chat.format_conversations(turns.limit(0))).count() == 0
 
 
+def test_chat_windows_keep_to_their_budget(spark):
+    # Made-up turns of short words; the second conversation has a system turn longer than a window.
+    rows = [(1, 0, "system", "be kind " * 10)] + [(1, i, "user" if i % 2 else "assistant", "word " * (i * 7 % 31)) for i in range(1, 80)]
+    rows += [(2, 0, "system", "be kind " * 60)] + [(2, i, "assistant", "word " * i) for i in range(1, 5)] + [(3, None, "user", "x")] * 2
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 100).collect()
+    turns = [[len(t.split()) + chat.MARK_TOKENS for t in re.findall(r"<\|text\|>(.*?)<\|end", r["text"])] for r in windows]
+    assert all(sum(t) <= 100 or len(t) <= 2 for t in turns)
+    assert all(sum(t) <= 100 for t, r in zip(turns, windows) if r["conv_id"] == 1)
+    assert any(r["repeated"] > 1 for r in windows)
+    counted = spark.range(1).select(chat.count_tokens(F.lit("漢字かな")), chat.count_tokens(F.lit("a word, antidisestablishment 12")))
+    assert tuple(counted.first()) == (4, 7)
+
+
 @settings(deadline=None, max_examples=50)
 @given(st.lists(st.integers(1, 8192), max_size=200))
 def test_packing_fits_every_piece(sizes):
@@ -87,6 +102,15 @@ def test_main_text_of_unseen_layouts(spark):
     assert got[1] == ("Title First & best. More Second one.", 36)
     assert got[2][0] == "Title First part is here. Second one."
     assert got[3] == got[4] == ("", 0)
+    story = "<h1>Title</h1><p>First part is here.</p><p>Second one.</p>"
+    for page in (
+        "<body>" + "<div>" * 70 + f"<article>{story}</article>" + "</div>" * 70 + "<footer>(c)</footer>",
+        f"<body><div id=story>{story}</div>",
+        f"<body><div id=story>{story}</div><div id=disqus_thread><p>I disagree.</p><p>So do I.</p></div>",
+        f"<body><article>{story}</article><ol class=replies><li>I disagree.<li>So do I.</ol>",
+        f"<body><article>{story.replace('First', '<a title=don' + chr(39) + 't href=x>First</a>')}</article>",
+    ):
+        assert field.main_text(page) == "Title First part is here. Second one.", page
 
 
 def test_text_after_icons_and_custom_elements_is_kept():
@@ -100,5 +124,5 @@ def test_closing_deep_elements_keeps_the_outer_ones():
     # A made-up reply thread.
     page = "<div class=comments>" + "<div>" * 100 + "deep" + "</div>" * 100 + "<p>reply</p></div><p>after</p>"
     deep, reply, after = html_text.leaf_blocks(page)
-    assert len(deep.path) == html_text.LONGEST_PATH
-    assert reply.path == ("div .comments", "p") and after.path == ("p",)
+    assert deep.around == (".comments", "div") and deep.parent == ("div",)
+    assert reply.around == (".comments", "div", "p") and after.around == after.parent == ("p",)
