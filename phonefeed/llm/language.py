@@ -62,6 +62,13 @@ def _spans(length: int, longest: int) -> list[tuple[int, int]]:
     return [(i, j) for j in range(1, length + 1) for i in range(max(0, j - longest), j)]
 
 
+def word_parts(word: str) -> list[str]:
+    """A word behind its start mark, or a longer run of letters cut in parts, as they are scored."""
+    if len(word) < MAX_WORD:
+        return [WORD_START + word]
+    return [word[start : start + MAX_WORD] for start in range(0, len(word), MAX_WORD)]
+
+
 class PieceModel:
     """Piece probabilities per language and the forward algorithm over them.
 
@@ -117,8 +124,7 @@ class PieceModel:
 
     def _long_word(self, word: str) -> np.ndarray:
         total = np.zeros(len(self.languages))
-        for start in range(0, len(word), MAX_WORD):
-            part = word[start : start + MAX_WORD]
+        for part in word_parts(word):
             total += np.log(np.maximum(self.forward(self.table[self.lattice([part])], len(part))[-1, 0], 1e-300))
         return total
 
@@ -195,10 +201,12 @@ def _expected_counts(model: PieceModel):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros_like(model.table)
         for batch in batches:
-            batch = batch.assign(word=WORD_START + batch["word"].str.slice(0, MAX_WORD))
-            for _, same in batch.groupby(batch["word"].str.len()):
-                languages = np.array([model.languages.index(x) for x in same["lang"]])
-                totals += model.expected_counts(same["word"].tolist(), languages, same["n"].to_numpy(dtype=float))
+            batch = batch.assign(word=batch["word"].map(word_parts)).explode("word")
+            for _, group in batch.groupby(batch["word"].str.len()):
+                for start in range(0, len(group), WORDS_AT_ONCE):
+                    same = group.iloc[start : start + WORDS_AT_ONCE]
+                    languages = np.array([model.languages.index(x) for x in same["lang"]])
+                    totals += model.expected_counts(same["word"].tolist(), languages, same["n"].to_numpy(dtype=float))
         piece, language = np.nonzero(totals[2:])
         yield pd.DataFrame({"piece": piece, "language": language, "n": totals[2:][piece, language]})
 

@@ -111,6 +111,15 @@ def test_language_of_new_texts(spark):
     assert {r["lang_pred"] for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_whole_words(spark):
+    # Made-up runs of letters that differ only after many equal ones.
+    rows = [("x" * 64 + "ing" * 40, "en"), ("x" * 64 + "ung" * 40, "de")] * 2
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    docs = spark.createDataFrame([(1, "ing" * 100_000), (2, "ung" * 30), (2, "ung" * 30)], "doc_id long, text string")
+    got = sorted((r["row"]["doc_id"], r["lang_pred"]) for r in language.identify_language(docs, model).collect())
+    assert got == [(1, "en"), (2, "de"), (2, "de")]
+
+
 def test_forward_algorithm_sums_all_segmentations():
     import numpy as np
 
