@@ -132,7 +132,7 @@ def fingerprint_links(points: DataFrame, radius: int, work: Workspace) -> DataFr
     """
     points = points.where("id IS NOT NULL").withColumn("tile", _tile(F.col("bits")))
     # There are at most 17**4 tiles, so their sizes always fit a broadcast.
-    sizes = points.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("parts"))
+    sizes = work.store(points.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).alias("parts")), "sizes")
     tiles = work.store(
         points.join(F.broadcast(sizes), "tile")
         .withColumn("part", F.pmod(F.xxhash64("bits"), F.col("parts")))
@@ -142,8 +142,10 @@ def fingerprint_links(points: DataFrame, radius: int, work: Workspace) -> DataFr
     )
     shifts = F.array(*[F.lit(s) for s in _tile_shifts(radius)])
     near = tiles.select(F.col("part").alias("own_part"), F.col("points").alias("own"), F.col("tile").alias("own_tile"), F.explode(shifts).alias("shift"))
-    near = near.withColumn("tile", F.col("own_tile") + F.col("shift"))
-    pairs = near.join(tiles, "tile").where("shift > 0 OR own_part <= part").select("own", "points")
+    near = near.withColumn("tile", F.col("own_tile") + F.col("shift")).join(F.broadcast(sizes), "tile")
+    # One row per pair of parts, so that the work of a full tile is spread over many tasks.
+    near = near.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("shift > 0 OR own_part <= part")
+    pairs = near.join(tiles, ["tile", "part"]).select("own", "points")
     return pairs.mapInArrow(_compare(radius), "a long, b long")
 
 

@@ -40,6 +40,17 @@ def test_groups_equal_brute_force_with_odd_rows(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_groups_stay_whole_when_tiles_are_cut_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE_ROWS", 3)
+    draw = random.Random(2)
+    bits = sorted({sum(1 << b for b in draw.sample(range(12), draw.choice([2, 3, 4]))) for _ in range(90)})
+    work = Workspace(spark, "test")
+    points = work.store(spark.createDataFrame([(b, i) for i, b in enumerate(bits)], "bits long, id long"), "points")
+    links = [tuple(r) for r in simhash.fingerprint_links(points, 1, work).collect()]
+    near = [(a, b) for a in range(len(bits)) for b in range(a) if (bits[a] ^ bits[b]).bit_count() <= 1]
+    assert _groups(links, range(len(bits))) == _groups(near, range(len(bits)))
+
+
 def test_links_of_a_dense_tile_keep_every_connection():
     bits = np.array([0, 1, 3, 7, 15, 7 << 40, (7 << 40) | 1, 2**60 - 1], dtype=np.int64)
     ids = np.arange(10, 18)
