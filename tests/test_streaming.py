@@ -76,6 +76,18 @@ def test_watermark_holds_for_the_file_right_after_the_one_that_raised_it(spark,
     assert {str(r["snapshot_date"]): r["file_count"] for r in got.collect()} == {"2026-06-15": 1, "2026-06-22": 1}
 
 
+def test_each_trigger_stores_one_row_with_its_watermark(spark, work_dir):
+    watch, root, ck = (os.path.join(work_dir, x) for x in ("watch", "t", "ck"))
+    write_snapshot_file(watch, "2026-06-22", "a.csv", [_line("A", "m", "1")] * 2, T0)
+    write_snapshot_file(watch, "2026-06-23", "b.csv", [], T0 + 10)  # no lines: the watermark stays
+    write_snapshot_file(watch, "2026-06-15", "c.csv", [_line("A", "m", "1")], T0 + 20)
+    got = file_streams.stream_watermarked_counts(spark, watch, root, ck)
+    assert [(str(r[0]), r[1], r[2]) for r in got.collect()] == [("2026-06-22", 2, 1)]
+    assert os.listdir(root) == ["file_counts"]
+    stored = spark.read.parquet(os.path.join(root, "file_counts")).orderBy("batch").collect()
+    assert [(r["line_count"], r["kept"], str(r["latest"])) for r in stored] == [(2, True, "2026-06-22"), (0, False, "2026-06-22"), (1, False, "2026-06-22")]
+
+
 def test_snapshot_means_count_files_with_old_modification_times(spark, work_dir):
     watch, root, ck = (os.path.join(work_dir, x) for x in ("watch", "t", "ck"))
     write_snapshot_file(watch, "2026-06-08", "a.csv", [_line("A", "m", "10")], T0)
