@@ -53,6 +53,15 @@ def test_typed_landing_infers_columns(spark, work_dir):
     assert types["Selling_Price"] == "int" and types["Rating"] == "double" and types["Brand"] == "string"
 
 
+def test_typed_landing_parses_files_once(spark, work_dir):
+    root = os.path.join(work_dir, "landing")
+    write_snapshot_file(root, "2026-06-01", "part-0.csv", [("A", "M", "true", "2026-06-01", "+5000000000", "4", "100", None)])
+    write_snapshot_file(root, "2026-06-08", "part-1.csv", [("7", "8", "False", "2026-06-02", "1", "4.5", "12 ", None)])
+    typed = read_listing_csv_typed(spark, root)
+    assert "MapInArrow" not in typed._jdf.queryExecution().executedPlan().toString()
+    assert [kind for _, kind in typed.dtypes[2:]] == ["string", "string", "boolean", "date", "bigint", "double", "string", "string"]
+
+
 def test_lookup_file_keeps_values(spark, work_dir):
     path = os.path.join(work_dir, "specs.txt")
     with open(path, "w", encoding="utf-8") as out:
