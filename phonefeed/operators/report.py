@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from phonefeed.operators.cleaning import with_staging
 from phonefeed.operators.enrich import ENRICHED_COLUMNS
+from phonefeed.operators.joins import broadcast_if_small
+from phonefeed.session import store_once
 
 PRICE = "Selling_Price"
 
@@ -75,9 +77,10 @@ def consume_preview(consume: DataFrame, n: int = 20) -> DataFrame:
 def group_stats_join(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     """Attach per-group statistics to every row, NULL keys matching NULL keys.
 
-    Adaptive execution broadcasts the statistics when their computed size is small, and
-    splits a hot group in the shuffle join otherwise.
+    The statistics are stored first, so that their true size is known: when they are small
+    they are broadcast and the rows stay where they are, however few and large the groups.
     """
+    stats = broadcast_if_small(store_once(stats, "group-statistics"))
     renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
     cond = F.lit(True)
     for k in keys:

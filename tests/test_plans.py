@@ -82,6 +82,15 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(Memory), IsNotNull(Storage)" in plan
 
 
+def test_rows_stay_in_place_when_group_means_are_attached(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for rows too many to broadcast
+    try:
+        plan = _plan(jobs.premium_by_snapshot(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_profile_is_one_scan(spark, small_dir):
     plan = _plan(quality.quality_report(jobs.staging_rows(spark, small_dir)))
     assert plan.count("FileScan parquet") == 1
