@@ -82,6 +82,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(Memory), IsNotNull(Storage)" in plan
 
 
+def test_repeats_are_compared_only_after_the_shuffle(spark, small_dir):
+    plan = _plan(jobs.staging_rows(spark, small_dir))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
+
+
 def test_rows_stay_in_place_when_group_means_are_attached(spark, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for rows too many to broadcast
     try:
