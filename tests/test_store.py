@@ -55,3 +55,13 @@ def test_released_tables_stay_together_while_a_run_replaces_them(spark, work_dir
     assert TableStore(spark, work_dir).read_released("a").count() == 2
     with pytest.raises(FileNotFoundError):
         store.read_released("c")
+
+
+def test_reading_a_table_of_the_same_store_needs_no_look_into_its_files(spark, work_dir):
+    store = TableStore(spark, work_dir)
+    store.write(spark.range(3).withColumn("x", F.lit("a")), "t", hidden=("id",))
+    spark.sparkContext.setJobGroup("only-reading", "")
+    got = store.read("t")
+    spark.sparkContext.setJobGroup("later", "")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("only-reading")
+    assert got.dtypes == TableStore(spark, work_dir).read("t").dtypes == [("x", "string")]
