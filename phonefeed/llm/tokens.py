@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
+import json
 import os
 import re
 from array import array
@@ -21,6 +22,7 @@ import numpy as np
 import regex
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 0
@@ -32,12 +34,27 @@ ID_TYPE = np.dtype("<u4")
 
 # How both forms of the vocabulary split text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WORDS = regex.compile(SPLIT_PATTERN)
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Below this character (Latin, Greek, Cyrillic) all Unicode versions in use agree on classes.
 SETTLED_CLASSES = "\u0530"
 
 
+def settled_words() -> re.Pattern:
+    """``SPLIT_PATTERN`` for text below ``SETTLED_CLASSES``, with each class written out.
+
+    The standard library matches written-out classes several times faster than ``regex``
+    matches properties.
+    """
+    settled = "".join(map(chr, range(ord(SETTLED_CLASSES))))
+    space, letter, number = (re.escape("".join(regex.findall(c, settled))) for c in (r"\s", r"\p{L}", r"\p{N}"))
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+WORDS = settled_words()
+
+
 def byte_letters() -> str:
     """The printable characters that stand for the bytes 0 to 255 in a byte-level vocabulary.
 
@@ -53,7 +70,9 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.merge = tokenizer.model.tokenize
+        # Words are remembered here, so the model's own store would only cost time.
+        model = json.loads(tokenizer.to_str())["model"]
+        self.merge = BPE(model["vocab"], [tuple(pair) for pair in model["merges"]], cache_capacity=0).tokenize
         self.letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:

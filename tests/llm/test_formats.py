@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -126,3 +127,11 @@ def test_closing_deep_elements_keeps_the_outer_ones():
     deep, reply, after = html_text.leaf_blocks(page)
     assert deep.around == (".comments", "div") and deep.parent == ("div",)
     assert reply.around == (".comments", "div", "p") and after.around == after.parent == ("p",)
+
+
+def test_written_out_classes_split_text_as_the_vocabulary_does():
+    settled = [chr(i) for i in range(ord(tokens.SETTLED_CLASSES))]
+    # Made-up strings in which every settled character meets letters, numbers, marks and spaces.
+    text = [f"a{c}b {c}1 {c}.{c} {c}{c} 's{c}" for c in settled]
+    assert [tokens.WORDS.findall(t) for t in text] == [regex.findall(tokens.SPLIT_PATTERN, t) for t in text]
+    assert isinstance(tokens.WORDS, re.Pattern)  # the standard library's patterns are the fast ones
