@@ -88,6 +88,13 @@ def test_repeats_are_compared_only_after_the_shuffle(spark, small_dir):
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]
 
 
+def test_partitions_of_the_comparison_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 100, raising=False)
+    distinct = cleaning.dedupe_rows(spark.range(5000).union(spark.range(5000)))
+    assert distinct.rdd.getNumPartitions() == 100
+    assert distinct.count() == 5000
+
+
 def test_rows_stay_in_place_when_group_means_are_attached(spark, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for rows too many to broadcast
     try:
