@@ -72,21 +72,16 @@ def offer_at_listing(staging: DataFrame, offers: DataFrame) -> DataFrame:
     """Every staging row with the cheapest offer of the newest date not after its snapshot.
 
     Adds offer_date, offer_price and retailer_key, NULL without an offer; a key with a NULL
-    matches nothing. Dates are matched once per listing key and snapshot, in one sort per key,
-    and the result is joined back to the rows, so repeated rows do not lengthen a sort.
-    ``staging`` is read twice, so it should be a stored table.
+    matches nothing. Each listing key has one row with its offers, one per date, so the
+    staging rows are read and moved once, and none is repeated by the join.
     """
     when = "snapshot_date"
     cheapest = F.min(F.struct("price", "retailer_key")).alias("best")
     best = retailer_prices(offers).dropna(subset=LISTING_KEY).groupBy(*LISTING_KEY, when).agg(cheapest)
-    offer = F.struct(F.col(when).alias("offer_date"), F.col("best.price").alias("offer_price"), "best.retailer_key").alias("offer")
-    offered = best.select(*LISTING_KEY, when, offer)
-    asked = staging.select(*LISTING_KEY, when).dropna().distinct()
-    timeline = offered.unionByName(asked.withColumn("offer", F.lit(None).cast(offered.schema["offer"].dataType)))
-    until = Window.partitionBy(*LISTING_KEY).orderBy(when)  # rows of one date see each other
-    known = timeline.select(*LISTING_KEY, when, F.col("offer").isNull().alias("asked"), F.last("offer", ignorenulls=True).over(until).alias("offer"))
-    found = known.where("asked AND offer IS NOT NULL").drop("asked")
-    return staging.join(found, [*LISTING_KEY, when], "left").select(*cleaning.STAGING_COLUMNS, "offer.*")
+    offer = F.struct(F.col(when).alias("offer_date"), F.col("best.price").alias("offer_price"), "best.retailer_key")
+    known = best.groupBy(*LISTING_KEY).agg(F.collect_list(offer).alias("offers"))
+    newest = F.array_max(F.filter("offers", lambda o: o["offer_date"] <= F.col(when))).alias("offer")
+    return staging.join(known, LISTING_KEY, "left").select(*cleaning.STAGING_COLUMNS, newest).select(*cleaning.STAGING_COLUMNS, "offer.*")
 
 
 # Reference SQL (DuckDB) for the offer reports, over retailer_offers and brand_specs.

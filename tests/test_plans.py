@@ -95,6 +95,11 @@ def test_partitions_of_the_comparison_do_not_grow_with_the_table(spark, monkeypa
     assert distinct.count() == 5000
 
 
+def test_listings_are_moved_once_to_their_offers(spark, small_dir):
+    plan = _plan(jobs.offer_at_listing(spark, small_dir))
+    assert "Window" not in plan and plan.count("listing_rows") == 1
+
+
 def test_rows_stay_in_place_when_group_means_are_attached(spark, small_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for rows too many to broadcast
     try:
