@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phonefeed.operators.cleaning import REQUIRED_COLUMNS, TRIMMED_COLUMNS, duck_price, lenient_int, require_not_null, trim_columns
+from phonefeed.operators.cleaning import REQUIRED_COLUMNS, TRIMMED_COLUMNS, duck_price, lenient_int, require_not_null, spread_rows, trim_columns
 from phonefeed.operators.history import LISTING_KEY, PRICE
 from phonefeed.sources.store import path_exists
 from phonefeed.streaming.files import run_to_end, sink_has_commits
@@ -77,12 +77,14 @@ def store_new_lows(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     def record(batch: DataFrame, batch_id: int) -> None:
         kept = require_not_null(batch, REQUIRED_COLUMNS).select(*LISTING_KEY, "landed_at", PRICE)
         priced = lenient_int(trim_columns(kept, TRIMMED_COLUMNS), [PRICE]).where(F.col(PRICE) > 0)
-        prices = priced.groupBy(*LISTING_KEY, "landed_at").agg(F.min(PRICE).alias("price"))
+        prices, rows = priced.withColumnRenamed(PRICE, "price"), batch.count()
         if path_exists(batch.sparkSession, steps):
             earlier = batch.sparkSession.read.schema(f"{LOW_COLUMNS}, batch long").parquet(steps).where(F.col("batch") < batch_id)
-            lowest = earlier.groupBy(*LISTING_KEY).agg(F.min("price").alias("price"))
-            prices = prices.unionByName(lowest.withColumn("landed_at", F.lit(None).cast("timestamp")))
-        compared = prices.withColumn("previous_low", F.min("price").over(history)).where("landed_at IS NOT NULL")
+            rows += earlier.count()
+            prices = prices.unionByName(earlier.select(*LISTING_KEY, F.lit(None).cast("timestamp").alias("landed_at"), "price"))
+        # One shuffle by listing serves the lowest price of each arrival and the look back.
+        lowest = spread_rows(prices, LISTING_KEY, rows).groupBy(*LISTING_KEY, "landed_at").agg(F.min("price").alias("price"))
+        compared = lowest.withColumn("previous_low", F.min("price").over(history)).where("landed_at IS NOT NULL")
         compared.where("previous_low IS NULL OR price < previous_low").write.mode("overwrite").parquet(f"{steps}/batch={batch_id}")
 
     run_to_end(lines.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

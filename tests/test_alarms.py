@@ -50,3 +50,15 @@ def test_new_lows_compare_with_every_earlier_arrival(spark, work_dir):
         stored = alarms.store_new_lows(stream, f"{work_dir}/tables", f"{work_dir}/checkpoint")
     found = sorted((r["landed_at"].astimezone(dt.timezone.utc), r["Brand"], r["price"], r["previous_low"]) for r in stored.collect())
     assert found == [(at(3), "A", 80, 90), (at(7), "A", 79, 80), (at(9), "A", 78, 79)]
+
+
+def test_arrivals_are_shuffled_once_by_listing(spark, work_dir, monkeypatch):
+    spread = []
+    monkeypatch.setattr(alarms, "spread_rows", lambda df, columns, rows: spread.append(rows) or df.repartition(3, *columns), raising=False)
+    lines = [[("f", at(h), "A", "m", None, "4 GB", "64 GB", str(100 - h)) for h in (start, start + 1)] for start in (1, 3)]
+    for rows in lines:
+        arrive(spark, rows, LINES, f"{work_dir}/lines")
+        stream = event_stream(spark, f"{work_dir}/lines", spark.createDataFrame([], LINES).schema)
+        stored = alarms.store_new_lows(stream, f"{work_dir}/tables", f"{work_dir}/checkpoint")
+    assert spread == [2, 4]  # the second batch is compared with the two lows of the first
+    assert sorted((r["price"], r["previous_low"]) for r in stored.collect()) == [(96, 97), (97, 98), (98, 99)]
