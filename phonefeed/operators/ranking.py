@@ -3,56 +3,27 @@
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task. The
 global ranking here stays distributed:
 
-1. Identical rows are counted once (``groupBy`` with map-side combine), so a row repeated
-   millions of times costs one row. A count is split into chunks of at most
-   ``chunk_rows`` copies.
-2. The chunks are range-partitioned and sorted by the ranking order plus the chunk number;
-   every key is unique, so the ranges are balanced. The result is checkpointed to the
-   reliable checkpoint directory, which fixes the partitions for the next two steps and
-   survives lost executors.
-3. A tiny aggregation gives the number of ranked rows per partition; their prefix sums
-   (one number per partition) are the partitions' first ranks.
-4. One Arrow pass per partition turns the sorted chunk weights into first ranks.
-5. Each chunk expands into its consecutive ranks. When partitions carry very unequal
-   weight (a hot row), chunks are first spread by hash so the expansion is balanced.
+1. The rows are stored once. Their position in the stored files tells identical rows apart,
+   so a row repeated millions of times is spread over many partitions.
+2. The stored rows are range-partitioned and sorted by the ranking order plus that position,
+   and stored again, in files whose names follow the order.
+3. A tiny aggregation gives the number of rows per file; the rows of all earlier files plus
+   the position within its file are a row's rank.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from phonefeed.operators.cleaning import STAGING_COLUMNS, with_staging
+from phonefeed.operators.cleaning import STAGING_COLUMNS, sort_rows, with_staging
 from phonefeed.operators.report import ordered, preview, top_per_group
-from phonefeed.session import materialize
+from phonefeed.session import run_dir, store_once
 
 PRICE = "Selling_Price"
 CHUNK_ROWS = 1_000_000
 
 
-def _first_ranks(offsets: dict[int, int]):
-    """Arrow batch function: first rank of every sorted chunk in a partition."""
-
-    def assign(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        from pyspark import TaskContext
-
-        running = offsets.get(TaskContext.get().partitionId(), 0)
-        for batch in batches:
-            weight = batch.column("_weight").cast(pa.int64())
-            if len(weight) == 0:
-                yield batch.append_column("_start", pa.array([], pa.int64()))
-                continue
-            cumulative = pc.cumulative_sum(weight)
-            start = pc.add(pc.subtract(cumulative, weight), pa.scalar(running + 1, pa.int64()))
-            running += pc.sum(weight).as_py()
-            yield batch.append_column("_start", start)
-
-    return assign
-
-
 def global_row_number(
     df: DataFrame,
     order: list[Column],
@@ -63,35 +34,26 @@ def global_row_number(
     """Every row of ``df`` with its 1-based position in ``order`` (a row number, not a tied rank).
 
     ``order`` must order by every column of ``df`` so that only identical rows tie; those
-    take consecutive positions. The result does not depend on the input partitioning.
+    take consecutive positions. The result does not depend on the input partitioning. A
+    sorted file holds at most ``chunk_rows`` rows.
     """
-    spark = df.sparkSession
-    cols = df.columns
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    last_chunk = F.floor((F.col("_copies") - 1) / F.lit(chunk_rows)).cast("long")
-    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk))).withColumn(
-        "_weight", F.least(F.col("_copies") - F.col("_chunk") * F.lit(chunk_rows), F.lit(chunk_rows)).cast("long")
-    ).drop("_copies")
-    sorted_chunks = materialize(
-        chunks.repartitionByRange(parts, *order, F.col("_chunk")).sortWithinPartitions(*order, F.col("_chunk"))
-    )
-    totals = (
-        sorted_chunks.groupBy(F.spark_partition_id().alias("_part"))
-        .agg(F.sum("_weight").alias("_total"))
-        .collect()
+    rows = store_once(df, "rows-to-rank")
+    placed = rows.withColumn("_position", F.col("_metadata.row_index"))
+    order = [*order, F.col("_position")]
+    if partitions:
+        in_order = placed.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    else:
+        in_order = sort_rows(placed, order, rows.count())
+    path = run_dir(df.sparkSession, "ranked-rows")
+    in_order.drop("_position").write.option("maxRecordsPerFile", chunk_rows).parquet(path)
+    ranked = df.sparkSession.read.schema(df.schema).parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    weights = {r["_part"]: r["_total"] for r in totals}
-    offsets, running = {}, 0
-    for part in sorted(weights):
-        offsets[part] = running
-        running += weights[part]
-    schema = StructType(sorted_chunks.schema.fields + [StructField("_start", LongType(), False)])
-    started = sorted_chunks.mapInArrow(_first_ranks(offsets), schema)
-    if weights and max(weights.values()) > 2 * (running / len(weights)) + chunk_rows:
-        started = started.repartition(parts, F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
-    ranks = F.sequence(F.col("_start"), F.col("_start") + F.col("_weight") - 1)
-    return started.select(*cols, F.explode(ranks).alias(rank_col))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = ranked.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    rank = (F.col("_before") + F.col("_row") + 1).alias(rank_col)
+    return ranked.join(F.broadcast(starts), "_file").select(*df.columns, rank)
 
 
 def price_order(columns: list[str]) -> list[Column]:

@@ -1,4 +1,4 @@
-"""Session helpers: the shared working folder and lineage cuts.
+"""Session helpers: the shared working folder and tables stored in it.
 
 Jobs that store intermediate tables or streaming checkpoints put them below the shared
 folder the cluster names in ``spark.checkpoint.dir``. Only when that setting is absent and
@@ -59,18 +59,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable directory; return it."""
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    root = shared_dir(spark)
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not current.isDefined():
-        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/phonefeed-runs/{job}-{uuid.uuid4().hex[:12]}"
@@ -85,13 +73,3 @@ def store_once(df: DataFrame, name: str = "rows") -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint directory, keeping its partitions.
-
-    Used where later steps rely on the order and numbering of partitions. Other results
-    that are read more than once go through :func:`store_once`.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

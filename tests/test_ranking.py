@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from phonefeed.operators import cleaning
 from phonefeed.operators.ranking import global_row_number, price_order, price_rank, top_3_per_brand, top_n
 
 SCHEMA = "snapshot_date date, Brand string, Model string, Color string, Memory string, Storage string, Selling_Price int, Original_Price int"
@@ -70,6 +71,15 @@ def test_chunked_copies_are_spread_and_exact(spark):
     assert got == Counter((r, i + 1) for i, r in enumerate(_brute(rows)))
 
 
+def test_ranking_uses_more_partitions_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 10)
+    rows = _rows(n=150, seed=13)
+    ranked = price_rank(spark.createDataFrame(rows, SCHEMA))
+    assert len(ranked.inputFiles()) > 20  # the repeated row is spread as well
+    got = Counter((tuple(r)[:-1], r["rank"]) for r in ranked.collect())
+    assert got == Counter((r, i + 1) for i, r in enumerate(_brute(rows)))
+
+
 def test_top_n_is_prefix_of_ranking(spark):
     rows = _rows(seed=5)
     df = spark.createDataFrame(rows, SCHEMA)
