@@ -79,11 +79,16 @@ def rebuild_lookup(offers: DataFrame, store: TableStore) -> DataFrame:
 
 def clean(landing: DataFrame, store: TableStore) -> DataFrame:
     """Write the staging table (sorted by descending price) from landed lines."""
-    staging = cleaning.clean_listings(cleaning.line_salt(landing), keep=(cleaning.SALT,))
-    store.write(staging, STAGING, order_by=by_price(staging), hidden=(cleaning.SALT,))
+    store_staging(cleaning.dedupe_rows(landing), landing.count(), store)
     return store.read(STAGING)
 
 
+def store_staging(lines: DataFrame, rows: int, store: TableStore) -> None:
+    """Write the staging table from landed lines without repeats, at most ``rows`` of them."""
+    staging = cleaning.clean_distinct(cleaning.line_salt(lines), keep=(cleaning.SALT,))
+    store.write(cleaning.sort_rows(staging, by_price(staging), rows), STAGING, hidden=(cleaning.SALT,))
+
+
 def profile(store: TableStore) -> DataFrame:
     """Profile the stored staging table and store the report. It never fails the run."""
     store.write(quality.quality_report(store.read(STAGING)), STAGING_QUALITY)
@@ -105,7 +110,7 @@ def publish(store: TableStore) -> DataFrame:
     """Write the consume table (above-mean listings, sorted) and the top item."""
     enriched = file_position_salt(store.read(ENRICHED))
     consume = report.above_mean(enriched).select(*enrich.ENRICHED_COLUMNS, cleaning.SALT)
-    store.write(consume, CONSUME, order_by=by_price(consume), hidden=(cleaning.SALT,))
+    store.write(cleaning.sort_rows(consume, by_price(consume), enriched.count()), CONSUME, hidden=(cleaning.SALT,))
     store.write(report.top_item(store.read(CONSUME)), TOP_ITEM)
     return store.read(CONSUME)
 

@@ -95,6 +95,15 @@ def test_partitions_of_the_comparison_do_not_grow_with_the_table(spark, monkeypa
     assert distinct.count() == 5000
 
 
+def test_sorted_tables_get_more_partitions_as_they_grow(spark, small_dir, work_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 2000)
+    landing, store = tables.listing_rows(spark, small_dir), TableStore(spark, work_dir)
+    staging = refresh.clean(landing, store)
+    assert len(staging.inputFiles()) > 20
+    prices = [r[0] for path in sorted(staging.inputFiles()) for r in spark.read.parquet(path).select("Selling_Price").collect()]
+    assert prices == sorted(prices, key=lambda p: (p is None, -(p or 0)))
+
+
 def test_listings_are_moved_once_to_their_offers(spark, small_dir):
     plan = _plan(jobs.offer_at_listing(spark, small_dir))
     assert "Window" not in plan and plan.count("listing_rows") == 1
