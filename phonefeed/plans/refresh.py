@@ -232,8 +232,8 @@ def quarantine(landing: DataFrame, store: TableStore) -> DataFrame:
     failed, passed = quality.split_by_reason(store.read(CHECKED))
     store.write(failed, QUARANTINE)
     store.write(passed, PASSING)
-    staging = cleaning.clean_distinct(cleaning.line_salt(store.read(PASSING)), keep=(cleaning.SALT,))
-    store.write(staging, STAGING, order_by=by_price(staging), hidden=(cleaning.SALT,))
+    lines = store.read(PASSING)
+    store_staging(lines, lines.count(), store)
     return store.read(QUARANTINE)
 
 

@@ -104,6 +104,13 @@ def test_sorted_tables_get_more_partitions_as_they_grow(spark, small_dir, work_d
     assert prices == sorted(prices, key=lambda p: (p is None, -(p or 0)))
 
 
+def test_passing_lines_are_sorted_in_more_partitions_as_they_grow(spark, small_dir, work_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 2000)
+    store = TableStore(spark, work_dir)
+    refresh.quarantine(tables.listing_rows(spark, small_dir), store)
+    assert len(store.read(refresh.STAGING).inputFiles()) > 20
+
+
 def test_listings_are_moved_once_to_their_offers(spark, small_dir):
     plan = _plan(jobs.offer_at_listing(spark, small_dir))
     assert "Window" not in plan and plan.count("listing_rows") == 1
