@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from phonefeed.functions.prices import rating_value
 from phonefeed.functions.text import trim_spaces
-from phonefeed.operators.cleaning import REQUIRED_COLUMNS, STAGING_COLUMNS, dedupe_rows, require_not_null, with_staging
+from phonefeed.operators.cleaning import REQUIRED_COLUMNS, STAGING_COLUMNS, dedupe_rows, require_not_null, spread_rows, with_staging
 from phonefeed.operators.report import above_group_mean, group_stats_join
 
 PRICE = "Selling_Price"
@@ -91,14 +91,15 @@ def price_outliers(
 
 
 
-def snapshot_quality_trend(staging: DataFrame) -> DataFrame:
+def snapshot_quality_trend(staging: DataFrame, rows: int = 0) -> DataFrame:
     """Per snapshot: staging rows, repeated rows and NULLs of the columns that may be NULL.
 
-    Identical rows are collapsed first (map-side), so the per-snapshot aggregation adds up
-    weighted distinct rows: repeated_rows is rows minus distinct rows of that snapshot.
+    Identical rows are collapsed first, so the per-snapshot aggregation adds up weighted
+    distinct rows: repeated_rows is rows minus distinct rows of that snapshot. ``rows`` is
+    the number of staging rows, or an upper bound; partitions are sized by it.
     """
     cols = [c for c in STAGING_COLUMNS if c in staging.columns]
-    distinct = staging.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    distinct = spread_rows(staging, cols, rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     nullable = ["Brand", "Model", "Color", "Selling_Price", "Original_Price"]
     return distinct.groupBy("snapshot_date").agg(
         F.sum("_c").cast("long").alias("staging_rows"),

@@ -111,6 +111,11 @@ def test_passing_lines_are_sorted_in_more_partitions_as_they_grow(spark, small_d
     assert len(store.read(refresh.STAGING).inputFiles()) > 20
 
 
+def test_repeated_rows_are_counted_in_more_partitions_as_they_grow(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 2000)
+    assert _plan(jobs.snapshot_quality_trend(spark, small_dir)).count("REPARTITION_BY_NUM") == 2
+
+
 def test_listings_are_moved_once_to_their_offers(spark, small_dir):
     plan = _plan(jobs.offer_at_listing(spark, small_dir))
     assert "Window" not in plan and plan.count("listing_rows") == 1
