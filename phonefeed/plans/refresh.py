@@ -269,8 +269,11 @@ def upsert_snapshots(staging: DataFrame, store: TableStore, dates: list) -> Data
 
 
 def seed_current_state(staging: DataFrame, store: TableStore, before) -> DataFrame:
-    """Build the current-state table from every snapshot older than ``before`` in one pass."""
-    store.write(history.current_state(staging.where(F.col("snapshot_date") < F.lit(before))), CURRENT_LISTINGS)
+    """Build the current-state table from every snapshot older than ``before`` in one pass.
+
+    The rows are brought together by listing once, for both their snapshots and their state."""
+    older = staging.where(F.col("snapshot_date") < F.lit(before))
+    store.write(history.current_state(cleaning.spread_rows(older, history.LISTING_KEY, older.count())), CURRENT_LISTINGS)
     return store.read(CURRENT_LISTINGS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from phonefeed import jobs
 from phonefeed.operators import cleaning, enrich, history, quality
 from phonefeed.plans import refresh
+from phonefeed.session import store_once
 from phonefeed.sources import TableStore, tables
 
 
@@ -116,6 +117,14 @@ def test_repeated_rows_are_counted_in_more_partitions_as_they_grow(spark, small_
     assert _plan(jobs.snapshot_quality_trend(spark, small_dir)).count("REPARTITION_BY_NUM") == 2
 
 
+def test_current_state_is_built_in_more_partitions_as_listings_grow(spark, small_dir, work_dir, monkeypatch):
+    staging = store_once(jobs.staging_rows(spark, small_dir))
+    monkeypatch.setattr(cleaning, "PARTITION_ROWS", 2000)
+    newest = staging.agg(F.max("snapshot_date")).first()[0]
+    seeded = refresh.seed_current_state(staging, TableStore(spark, work_dir), newest)
+    assert len(seeded.inputFiles()) > 20
+
+
 def test_listings_are_moved_once_to_their_offers(spark, small_dir):
     plan = _plan(jobs.offer_at_listing(spark, small_dir))
     assert "Window" not in plan and plan.count("listing_rows") == 1
