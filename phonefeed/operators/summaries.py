@@ -113,22 +113,31 @@ def snapshot_quality_trend(staging: DataFrame, rows: int = 0) -> DataFrame:
 CUBE_FILTERS = ["snapshot_date", "OS_Type", "Best_Place_to_Buy", "Storage"]
 
 
-def dashboard_cube(enriched: DataFrame, filters: list[str] = CUBE_FILTERS) -> DataFrame:
+def dashboard_cube(enriched: DataFrame, filters: list[str] = CUBE_FILTERS, rows: int = 0) -> DataFrame:
     """Figures for every combination of values of every subset of ``filters``, totals included.
 
     ``filtered_by`` names the subset, as columns outside it are NULL and NULL is also a value.
     Rows are counted per phone model first, and each subset once more per model, so that
-    distinct models are counted without gathering them, also for the grand total.
+    distinct models are counted without gathering them, also for the grand total. Rows of a
+    model are brought together once, which serves all subsets; ``rows`` is the number of
+    enriched rows, or an upper bound, and sizes the partitions.
     """
     price, model = F.col("Selling_Price"), ["Brand", "Model"]
     figures = [F.sum("n").alias("n"), F.sum("priced").alias("priced"), F.sum("total").alias("total"), F.max("highest").alias("highest")]
-    per_model = enriched.groupBy(*filters, *model).agg(
+    per_model = spread_rows(enriched, model, rows).groupBy(*filters, *model).agg(
         F.count(F.lit(1)).alias("n"), F.count(price).alias("priced"), F.sum(price.cast("long")).alias("total"), F.max(price).alias("highest")
     )
     subsets = [[c for i, c in enumerate(filters) if chosen >> i & 1] for chosen in range(1 << len(filters))]
-    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in filters]).alias("filtered_by")
-    sets = [[F.col(c) for c in [*subset, *model]] for subset in subsets]
-    cube = per_model.groupingSets(sets, *filters, *model).agg(named, *figures)
+    types = {f.name: f.dataType for f in enriched.schema.fields}
+    sets = [
+        F.struct(
+            F.lit(",".join(subset)).alias("filtered_by"),
+            *[(F.col(c) if c in subset else F.lit(None).cast(types[c])).alias(c) for c in filters],
+        )
+        for subset in subsets
+    ]
+    expanded = per_model.select(*model, "n", "priced", "total", "highest", F.inline(F.array(*sets)))
+    cube = expanded.groupBy("filtered_by", *filters, *model).agg(*figures)
     return cube.groupBy("filtered_by", *filters).agg(
         F.sum("n").alias("listing_count"),
         F.count(F.lit(1)).alias("model_count"),

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from phonefeed import jobs
-from phonefeed.operators import cleaning, enrich, history, quality
+from phonefeed.operators import cleaning, enrich, history, quality, summaries
 from phonefeed.plans import refresh
 from phonefeed.session import store_once
 from phonefeed.sources import TableStore, tables
@@ -117,6 +117,11 @@ def test_repeated_rows_are_counted_in_more_partitions_as_they_grow(spark, small_
     assert _plan(jobs.snapshot_quality_trend(spark, small_dir)).count("REPARTITION_BY_NUM") == 2
 
 
+def test_rows_of_a_model_are_moved_once_for_all_dashboard_filters(spark, small_dir):
+    plan = _plan(summaries.dashboard_cube(store_once(jobs.enriched_rows(spark, small_dir))))
+    assert plan.count("Exchange") == 2  # by model, then the figures of each combination
+
+
 def test_current_state_is_built_in_more_partitions_as_listings_grow(spark, small_dir, work_dir, monkeypatch):
     staging = store_once(jobs.staging_rows(spark, small_dir))
     monkeypatch.setattr(cleaning, "PARTITION_ROWS", 2000)
